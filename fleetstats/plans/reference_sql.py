@@ -459,7 +459,18 @@ SELECT vault_id, failure_count, models
 FROM vault_failures ORDER BY failure_count DESC, vault_id ASC NULLS LAST LIMIT 10
 """
 
+WRITE_CSV_NEW = DAILY_VAULT_FAILURES_ISO
+
+WRITE_WIDE_COLUMN = f"""
+WITH obs AS ({OBSERVATIONS}), {_DAY_VAULT_COUNTS}
+SELECT strftime(day, '%Y-%m-%d') || '_' || CAST(vault_id AS VARCHAR) AS row_key,
+       struct_pack(date := strftime(day, '%Y-%m-%d'), vault_id := vault_id, failure_count := failure_count) AS details
+FROM counts WHERE failure_count IN (2, 3, 4) AND vault_id IS NOT NULL
+"""
+
 REFERENCE_SQL = {
+    "write_csv_new": WRITE_CSV_NEW,
+    "write_wide_column": WRITE_WIDE_COLUMN,
     "daily_vault_failures": DAILY_VAULT_FAILURES,
     "daily_vault_failures_sql": DAILY_VAULT_FAILURES,
     "daily_vault_failures_iso": DAILY_VAULT_FAILURES_ISO,
