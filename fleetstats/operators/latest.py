@@ -1,9 +1,12 @@
 """Each disk's newest reading, and the newest-first numbering of all readings.
 
-``latest_observation`` is a ``min`` aggregate over the struct key of
-``newest_first_key``: the partial aggregate keeps one candidate per disk per
-input partition before the shuffle, so even a disk key holding a third of
-all rows (NULL serials are one disk) moves only one row per partition.
+``latest_observation`` filters ``row_number() = 1`` over the newest-first
+order. Spark plans this as a partial ``WindowGroupLimit`` before the shuffle
+and a final one after it, so each input partition sends at most one
+candidate per disk: even a disk key holding a third of all rows (NULL
+serials are one disk) moves one row per partition. (Streaming jobs, which
+cannot use row windows, take the same reading with a ``min`` aggregate over
+``newest_first_key``.)
 
 ``number_observations`` needs every row's position. A window partitioned by
 disk would put a hot disk's rows in one task, so the numbering is computed
@@ -13,10 +16,10 @@ as a running row count over a range partitioning on (disk, order key); see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstats.functions.ordering import newest_first_key
+from fleetstats.functions.ordering import newest_first, newest_first_key
 from fleetstats.operators.ordered import RUNNING, running_total
 
 DISK = "serial_number"
@@ -24,11 +27,8 @@ DISK = "serial_number"
 
 def latest_observation(obs: DataFrame, key: str = DISK) -> DataFrame:
     """One row per disk: its first reading in newest-first order (NULL disks are one disk)."""
-    value_cols = [c for c in obs.columns if c != key]
-    best = F.min(F.struct(newest_first_key().alias("k"), F.struct(*value_cols).alias("v"))).alias("best")
-    return obs.groupBy(key).agg(best).select(
-        *[F.col(f"best.v.{c}").alias(c) if c != key else F.col(key) for c in obs.columns]
-    )
+    w = Window.partitionBy(key).orderBy(*newest_first())
+    return obs.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def number_observations(obs: DataFrame, partitions: int | None = None) -> DataFrame:
