@@ -220,24 +220,38 @@ def vault_model_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault_model_mix(observations(spark, data_dir))
 
 
-def model_failure_rate(obs: DataFrame) -> DataFrame:
-    """Annualized failure rate per model: failed disk-days over observed disk-days, x 365 x 100.
+def failure_rate(obs: DataFrame, key: str) -> DataFrame:
+    """Annualized failure rate per ``key``: failed disk-days over observed disk-days, x 365 x 100.
 
     Disk-days are distinct (disk, calendar day) pairs, so repeated or tied
     readings count once; a pair fails when any of its rows has failure 1.
     """
     pairs = (
         obs.filter(F.col("serial_number").isNotNull() & F.col("date").isNotNull())
-        .groupBy("model", "serial_number", F.to_date("date").alias("day"))
+        .groupBy(key, "serial_number", F.to_date("date").alias("day"))
         .agg(F.max((F.col("failure") == 1).cast("int")).alias("_failed"))
     )
     return (
-        pairs.groupBy("model")
+        pairs.groupBy(key)
         .agg(F.count(F.lit(1)).alias("drive_days"), F.sum(F.coalesce("_failed", F.lit(0))).cast("long").alias("failures"))
         .withColumn("annualized_failure_rate", F.col("failures") / F.col("drive_days") * 365.0 * 100.0)
-        .orderBy(F.col("model").asc_nulls_last())
+        .orderBy(F.col(key).asc_nulls_last())
     )
 
 
+def model_failure_rate(obs: DataFrame) -> DataFrame:
+    """Annualized failure rate per exact model text."""
+    return failure_rate(obs, "model")
+
+
+def vault_failure_rate(obs: DataFrame) -> DataFrame:
+    """Annualized failure rate per vault: a vault failing above the fleet rate points at its environment."""
+    return failure_rate(obs, "vault_id")
+
+
 def model_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_failure_rate(observations(spark, data_dir))
+
+
+def vault_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vault_failure_rate(observations(spark, data_dir))

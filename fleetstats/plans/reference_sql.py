@@ -320,6 +320,17 @@ SELECT model, count(*) AS drive_days, count(*) FILTER (WHERE failed) AS failures
 FROM pairs GROUP BY model ORDER BY model NULLS LAST
 """
 
+VAULT_FAILURE_RATE = f"""
+WITH obs AS ({OBSERVATIONS}),
+pairs AS (
+  SELECT vault_id, serial_number, CAST(date AS DATE) AS day, bool_or(failure = 1) AS failed
+  FROM obs WHERE serial_number IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+)
+SELECT vault_id, count(*) AS drive_days, count(*) FILTER (WHERE failed) AS failures,
+       count(*) FILTER (WHERE failed) / count(*) * 365.0 * 100.0 AS annualized_failure_rate
+FROM pairs GROUP BY vault_id ORDER BY vault_id NULLS LAST
+"""
+
 VAULT_MODEL_MIX = f"""
 WITH obs AS ({OBSERVATIONS}),
 in_vault AS (SELECT * FROM obs WHERE vault_id IS NOT NULL),
@@ -501,6 +512,7 @@ REFERENCE_SQL = {
     "drop_file_summary": DROP_FILE_SUMMARY,
     "failures_by_vault_model": FAILURES_BY_VAULT_MODEL,
     "model_failure_rate": MODEL_FAILURE_RATE,
+    "vault_failure_rate": VAULT_FAILURE_RATE,
     "vault_model_mix": VAULT_MODEL_MIX,
     "top_models_per_vault": TOP_MODELS_PER_VAULT,
     "duplicate_disk_days": DUPLICATE_DISK_DAYS,
