@@ -81,6 +81,8 @@ def running_total(
     local = ranged.select(*columns).mapInPandas(_accumulate(keys, columns, weight), schema)
 
     by_key = Window.partitionBy(*keys)
+    # Piece totals are read off the accumulated rows: both branches then share one range
+    # exchange (Spark reuses it), where a pruned second branch would shuffle again.
     pieces = local.groupBy("_pid", *keys).agg(F.max(RUNNING).alias("_piece"))
     spanning = (
         pieces.withColumn("_parts", F.count(F.lit(1)).over(by_key))
