@@ -34,6 +34,11 @@ def format_day(day: Column, pattern: str = DAY_MONTH_YEAR) -> Column:
     return F.date_format(day, pattern)
 
 
+def format_date(text: Column, pattern: str = DAY_MONTH_YEAR) -> Column:
+    """Reading-time text to its day as text; NULL when the text is not a full reading time."""
+    return format_day(parse_reading_time(text), pattern)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a day."""
     return F.date_sub(F.next_day(day, "Mon"), 7)

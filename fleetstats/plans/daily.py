@@ -31,14 +31,30 @@ REPORTED_COUNTS = (2, 3, 4)
 
 
 def daily_vault_failures(
-    obs: DataFrame, counts: Sequence[int] = REPORTED_COUNTS, day_format: str = DAY_MONTH_YEAR
+    obs: DataFrame,
+    counts: Sequence[int] = REPORTED_COUNTS,
+    day_format: str = DAY_MONTH_YEAR,
+    order: str = "calendar",
+    strict: bool = False,
 ) -> DataFrame:
-    """Vault-days whose failure count is in ``counts``, day as text, in calendar order."""
-    return (
-        keep_counts(count_by_day_vault(obs), counts)
-        .orderBy(F.col("day"), F.col("vault_id").asc_nulls_last())
-        .select(format_day(F.col("day"), day_format).alias("date"), "vault_id", "failure_count")
+    """Vault-days whose failure count is in ``counts``, day as text.
+
+    ``order="calendar"`` sorts by day then vault; ``order="text"`` sorts by the
+    day *text* (so with dd-MM-yyyy, 1 May comes before 30 April). With
+    ``strict=True`` a failure reading without a valid reading time fails the
+    job instead of being left out; the check runs inside the plan, after the
+    flag filter, so it costs no extra pass.
+    """
+    if strict:
+        bad = F.col("date").isNull() & (F.col("failure") == 1)
+        obs = obs.withColumn(
+            "date", F.when(bad, F.raise_error(F.lit("failure reading without a valid reading time"))).otherwise(F.col("date"))
+        )
+    report = keep_counts(count_by_day_vault(obs), counts).select(
+        "day", format_day(F.col("day"), day_format).alias("date"), "vault_id", "failure_count"
     )
+    first = F.col("date") if order == "text" else F.col("day")
+    return report.orderBy(first, F.col("vault_id").asc_nulls_last()).select("date", "vault_id", "failure_count")
 
 
 def daily_vault_failures_iso(obs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats import schema
+from fleetstats.functions.lists import join_models
 from fleetstats.operators.failures import count_failures, failure_rows
 from fleetstats.plans.common import load_sql, publish_csv, sql_over_view
 from fleetstats.session import table_path
@@ -83,7 +84,7 @@ def top_vaults(obs: DataFrame, k: int = TOP_K) -> DataFrame:
         .groupBy("vault_id")
         .agg(
             F.count(F.lit(1)).alias("total_failures"),
-            F.array_join(sorted_models("model"), ",").alias("unique_models"),
+            join_models(sorted_models("model")).alias("unique_models"),
         )
         .orderBy(F.col("total_failures").desc(), F.col("vault_id").asc_nulls_last())
         .limit(k)

@@ -31,6 +31,8 @@ LANDING_CSV_OPTIONS = {
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "quote": '"',
+    "escape": '"',
     "mode": "PERMISSIVE",
 }
 
@@ -55,6 +57,15 @@ def type_landing_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
     return lines.select(*(keep or []), *typed_report_columns())
 
 
+def read_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw observation CSV file(s) with a header, every field as text, columns bound by header name.
+
+    ``normalize_observations`` applies the ingest rules to the text layout, so
+    the result feeds every report directly.
+    """
+    return spark.read.options(**LANDING_CSV_OPTIONS).csv(paths)
+
+
 def landing_glob(root: str) -> str:
     """Glob of the landing files below ``root``: ``landing/<arrival day>/<file>.csv``."""
     return f"{root.rstrip('/')}/landing/*/*.csv"

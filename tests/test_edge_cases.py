@@ -90,3 +90,25 @@ def test_summary_keeps_empty_cohorts(spark):
 def test_sql_summary_matches_dataframe_form(spark, obs):
     stored = wrapped(spark, EDGE_ROWS)
     assert rows(hours.power_on_hours_summary_sql(spark, stored)) == rows(hours.power_on_hours_summary(obs))
+
+
+def test_text_order_puts_may_first(obs):
+    assert rows(daily.daily_vault_failures(obs, order="text")) == [("01-05-2023", 2, 3), ("30-04-2023", 1, 2)]
+
+
+def test_strict_mode_rejects_failure_without_reading_time(spark, obs):
+    bad = normalize_observations(wrapped(spark, EDGE_ROWS + [("2023-02-30" + T, "SN-Z", "MA", 1, 1, 1.0)]))
+    assert rows(daily.daily_vault_failures(bad)) == rows(daily.daily_vault_failures(obs))
+    with pytest.raises(Exception, match="without a valid reading time"):
+        daily.daily_vault_failures(bad, strict=True).collect()
+    assert rows(daily.daily_vault_failures(obs, strict=True)) == rows(daily.daily_vault_failures(obs))
+
+
+def test_model_lists_render_for_readers(spark):
+    from pyspark.sql import functions as F
+
+    from fleetstats.functions.lists import join_models, render_model_list
+
+    df = spark.createDataFrame([(["MA", "MB"],), ([],)], "m array<string>")
+    got = df.select(join_models(F.col("m")), render_model_list(F.col("m")), render_model_list(F.col("m"), brackets=True))
+    assert rows(got) == [("MA,MB", "MA, MB", "[MA, MB]"), ("", "", "[]")]

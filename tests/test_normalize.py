@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fleetstats.functions.validation import CHECKED_FIELDS
 from fleetstats.plans.landing import validate_raw_drops
 from fleetstats.sources.curated import normalize_observations
@@ -76,3 +78,32 @@ def test_validate_reports_each_bad_field_once(spark):
         ("f.csv", 2, "s9_power_on_hours", "-1", "invalid"),
         ("f.csv", 2, "vault_id", "x", "invalid"),
     ]
+
+
+def test_wrapped_flat_and_csv_layouts_give_the_same_rows(spark):
+    from fleetstats.session import work_folder
+    from fleetstats.sources.landing import read_raw_csv
+
+    logical = [
+        ("2023-04-05T00:00:00.000000", "S1", "M A", 1, 1001, 12.0),
+        ("2023-04-06T00:00:00.000000", "S2", "MB ", 0, None, None),
+        (None, None, None, None, 1002, 3.5),
+    ]
+    wrapped_rows = [(d, s, m, None if f is None else (f, None), None if v is None else (v, None),
+                     None if h is None else (h, None)) for d, s, m, f, v, h in logical]
+    from_wrapped = normalize_observations(spark.createDataFrame(wrapped_rows, WRAPPED_SCHEMA))
+    flat = spark.createDataFrame(logical, "date string, serial_number string, model string, failure long, "
+                                          "vault_id long, s9_power_on_hours double")
+    from_flat = normalize_observations(flat)
+    # The same rows as a raw CSV file with extra columns between the report fields.
+    folder = work_folder(spark, "raw_csv")
+    text = flat.select(
+        F.lit("x").alias("capacity_bytes"), "date", "serial_number", F.lit("dc1").alias("datacenter"), "model",
+        F.col("failure").cast("string").alias("failure"), F.col("vault_id").cast("string").alias("vault_id"),
+        F.col("s9_power_on_hours").cast("string").alias("s9_power_on_hours"),
+    )
+    text.coalesce(1).write.option("header", "true").option("ignoreTrailingWhiteSpace", "false").csv(folder)
+    from_csv = normalize_observations(read_raw_csv(spark, folder))
+    expected = sorted(map(tuple, from_wrapped.collect()), key=str)
+    assert sorted(map(tuple, from_flat.collect()), key=str) == expected
+    assert sorted(map(tuple, from_csv.collect()), key=str) == expected
