@@ -95,7 +95,6 @@ def daily_top_vault(obs: DataFrame) -> DataFrame:
         counts.join(F.broadcast(day_max), "day")
         .filter(F.col("failure_count") == F.col("day_max"))
         .select("day", "vault_id", "failure_count")
-        .orderBy("day", F.col("vault_id").asc_nulls_last())
     )
 
 
@@ -103,12 +102,12 @@ def weekly_vault_failures(obs: DataFrame) -> DataFrame:
     """Failure readings per (week starting Monday, vault)."""
     return count_failures(
         dated_failures(obs).withColumn("week_start", week_start(F.col("day"))), ["week_start", "vault_id"]
-    ).orderBy("week_start", F.col("vault_id").asc_nulls_last())
+    )
 
 
 def model_daily_failures(obs: DataFrame) -> DataFrame:
     """Failure readings per (day, exact model text)."""
-    return count_failures(dated_failures(obs), ["day", "model"]).orderBy("day", F.col("model").asc_nulls_last())
+    return count_failures(dated_failures(obs), ["day", "model"])
 
 
 def vault_failure_runs(obs: DataFrame, min_days: int = 2) -> DataFrame:
@@ -118,7 +117,6 @@ def vault_failure_runs(obs: DataFrame, min_days: int = 2) -> DataFrame:
     return (
         runs.filter(F.col("days") >= min_days)
         .select("vault_id", "run_start", "run_end", "days", F.col("failures").cast("long").alias("failures"))
-        .orderBy("vault_id", "run_start")
     )
 
 
@@ -167,9 +165,7 @@ def daily_vault_failures_by_count_report(spark: SparkSession, data_dir: str) ->
 
 
 def count_by_day_vault_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_by_day_vault(failure_observations(spark, data_dir)).orderBy(
-        "day", F.col("vault_id").asc_nulls_last()
-    )
+    return count_by_day_vault(failure_observations(spark, data_dir))
 
 
 def failure_count_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ These reports look at each disk's sequence of days: its lifecycle, missing
 days, disks that report again after a failure, disks that change vault,
 power-on counters that go backwards, and disk-days reported more than once.
 
+Per-disk outputs are left unsorted: they hold a row per disk (or more), and
+a global sort would add a range shuffle only for presentation.
+
 Plan shape: rows with a NULL serial are left out (they belong to no real
 disk), then the readings are shuffled once by serial number. The per-day
 aggregate, the per-disk window over days and the per-disk aggregate all
@@ -76,14 +79,13 @@ def duplicate_disk_days(obs: DataFrame) -> DataFrame:
             F.array_sort(F.collect_set("failure")).alias("failure_flags"),
         )
         .filter(F.col("row_count") > 1)
-        .orderBy(DISK, "day")
     )
 
 
 def observation_gaps(obs: DataFrame) -> DataFrame:
     """Runs of missing days strictly inside each disk's observed period."""
     days = _by_disk(obs, "date").select(DISK, "day").distinct()
-    return day_gaps(days, [DISK], "day").orderBy(DISK, "gap_start")
+    return day_gaps(days, [DISK], "day")
 
 
 def recovered_disks(obs: DataFrame) -> DataFrame:
@@ -105,7 +107,6 @@ def recovered_disks(obs: DataFrame) -> DataFrame:
         )
         .filter(F.col("_recovered") == 1)
         .select(DISK, "first_failure_day", "last_day", "readings_after")
-        .orderBy(DISK)
     )
 
 
@@ -117,7 +118,6 @@ def vault_moves(obs: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("vault_id")).alias("vault_ids"))
         .withColumn("vault_count", F.size("vault_ids").cast("long"))
         .filter(F.col("vault_count") >= 2)
-        .orderBy(DISK)
     )
 
 
@@ -130,7 +130,6 @@ def hours_regressions(obs: DataFrame) -> DataFrame:
         .withColumn("previous_hours", F.lag("hours").over(w))
         .filter(F.col("hours") < F.col("previous_hours"))
         .select(DISK, "day", "previous_day", "hours", "previous_hours")
-        .orderBy(DISK, "day")
     )
 
 

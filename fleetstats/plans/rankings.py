@@ -72,9 +72,7 @@ def distinct_models_by_vault(obs: DataFrame) -> DataFrame:
 
 def failures_by_vault_model(obs: DataFrame) -> DataFrame:
     """Failure rows per (vault, model) pair."""
-    return count_failures(failure_rows(obs), ["vault_id", "model"]).orderBy(
-        F.col("vault_id").asc_nulls_last(), F.col("model").asc_nulls_last()
-    )
+    return count_failures(failure_rows(obs), ["vault_id", "model"])
 
 
 def top_vaults(obs: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -124,31 +122,33 @@ def top_models_per_vault(obs: DataFrame, k: int = 3) -> DataFrame:
         counts.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("vault_id", "rank", "model", "failure_count")
-        .orderBy(F.col("vault_id").asc_nulls_last(), "rank")
     )
 
 
 def vault_model_mix(obs: DataFrame) -> DataFrame:
     """Per vault: distinct disks, distinct models, the model with most disks and its share."""
     in_vault = obs.filter(F.col("vault_id").isNotNull())
-    per_model = in_vault.groupBy("vault_id", "model").agg(F.countDistinct("serial_number").alias("_disks"))
-    per_vault = per_model.groupBy("vault_id").agg(
-        F.count("model").alias("models"),
-        F.min(
-            F.when(F.col("model").isNotNull(), F.struct((-F.col("_disks")).alias("d"), F.col("model").alias("m")))
-        ).alias("_main"),
+    # Distinct (vault, model, disk) triples: a partial hash aggregate, so repeated readings
+    # of a disk collapse before the shuffle.
+    triples = in_vault.select("vault_id", "model", "serial_number").distinct()
+    per_model = triples.filter(F.col("model").isNotNull()).groupBy("vault_id", "model").agg(
+        F.count("serial_number").alias("_disks")
     )
-    disks = in_vault.groupBy("vault_id").agg(F.countDistinct("serial_number").alias("disks"))
-    return (
-        per_vault.join(disks, "vault_id")
-        .select(
-            "vault_id",
-            "disks",
-            "models",
-            F.col("_main.m").alias("main_model"),
-            F.try_divide(-F.col("_main.d"), F.col("disks")).cast("double").alias("main_share"),
-        )
-        .orderBy("vault_id")
+    # One row per model of a vault: the window is bounded by the number of models.
+    by_vault = Window.partitionBy("vault_id")
+    ranked = per_model.withColumn(
+        "_rank", F.row_number().over(by_vault.orderBy(F.col("_disks").desc(), F.col("model")))
+    ).withColumn("models", F.count(F.lit(1)).over(by_vault))
+    main = ranked.filter(F.col("_rank") == 1).select(
+        F.col("vault_id").alias("_v"), "models", F.col("model").alias("main_model"), "_disks"
+    )
+    disks = triples.groupBy("vault_id").agg(F.countDistinct("serial_number").alias("disks"))
+    return disks.join(main, F.col("vault_id") == F.col("_v"), "left").select(
+        "vault_id",
+        "disks",
+        F.coalesce("models", F.lit(0)).cast("long").alias("models"),
+        "main_model",
+        F.try_divide(F.col("_disks"), F.col("disks")).cast("double").alias("main_share"),
     )
 
 
