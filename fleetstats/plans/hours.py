@@ -6,15 +6,16 @@ last flag is 1 form the failed cohort and those with 0 the healthy one; other
 flags join neither. The summary always has both rows, failed first, even
 when a cohort is empty.
 
-Plan shape: one scan, the newest-reading aggregate per disk (partial step
-before the shuffle), then one small aggregate per cohort or model. The
+Plan shape: one scan, the newest reading per disk (a rank-1 window that
+Spark limits per partition before the shuffle), then one small aggregate per
+cohort or model. The
 cohort list is a two-row literal table joined to the aggregate, which keeps
 empty cohorts without a second scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats import schema
@@ -142,6 +143,24 @@ def failed_disk_hours(obs: DataFrame) -> DataFrame:
     ).orderBy(F.col("model").asc_nulls_last())
 
 
+def failure_age_by_model(obs: DataFrame) -> DataFrame:
+    """Per model: how many disks failed and the exact quartiles of their hours at first failure.
+
+    A disk's first failure is its failure reading with the earliest date (ties
+    take the largest hours); the model is that reading's model text. Picking
+    it is a rank-1 window with a partial limit before the shuffle.
+    """
+    failures = failure_rows(obs).filter(F.col("serial_number").isNotNull() & F.col("date").isNotNull())
+    first = Window.partitionBy("serial_number").orderBy(F.col("date"), F.col(HOURS).desc_nulls_last())
+    firsts = failures.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") == 1).drop("_rank")
+    disks = firsts.groupBy("model").agg(F.count(F.lit(1)).alias("failed_disks"))
+    exact = exact_quantiles(firsts, ["model"], HOURS).drop("n").withColumnRenamed("model", "_m")
+    joined = disks.join(exact, disks["model"].eqNullSafe(exact["_m"]), "left")
+    return joined.select("model", "failed_disks", "min", *QUARTILE_NAMES, "max").orderBy(
+        F.col("model").asc_nulls_last()
+    )
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -186,5 +205,9 @@ def power_on_hours_by_model_report(spark: SparkSession, data_dir: str) -> DataFr
     return power_on_hours_by_model(observations(spark, data_dir))
 
 
+def failure_age_by_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_age_by_model(failure_observations(spark, data_dir))
+
+
 def power_on_hours_by_model_exact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_on_hours_by_model_exact(observations(spark, data_dir))

@@ -250,9 +250,28 @@ def vault_failure_rate(obs: DataFrame) -> DataFrame:
     return failure_rate(obs, "vault_id")
 
 
+def daily_failure_rate(obs: DataFrame) -> DataFrame:
+    """Fleet-wide annualized failure rate per calendar day, over distinct disk-days."""
+    pairs = (
+        obs.filter(F.col("serial_number").isNotNull() & F.col("date").isNotNull())
+        .groupBy(F.to_date("date").alias("day"), "serial_number")
+        .agg(F.max((F.col("failure") == 1).cast("int")).alias("_failed"))
+    )
+    return (
+        pairs.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("drive_days"), F.sum(F.coalesce("_failed", F.lit(0))).cast("long").alias("failures"))
+        .withColumn("annualized_failure_rate", F.col("failures") / F.col("drive_days") * 365.0 * 100.0)
+        .orderBy("day")
+    )
+
+
 def model_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_failure_rate(observations(spark, data_dir))
 
 
+def daily_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_failure_rate(observations(spark, data_dir))
+
+
 def vault_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault_failure_rate(observations(spark, data_dir))

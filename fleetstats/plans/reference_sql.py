@@ -331,6 +331,27 @@ SELECT vault_id, count(*) AS drive_days, count(*) FILTER (WHERE failed) AS failu
 FROM pairs GROUP BY vault_id ORDER BY vault_id NULLS LAST
 """
 
+DAILY_FAILURE_RATE = f"""
+WITH obs AS ({OBSERVATIONS}),
+pairs AS (
+  SELECT CAST(date AS DATE) AS day, serial_number, bool_or(failure = 1) AS failed
+  FROM obs WHERE serial_number IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+)
+SELECT day, count(*) AS drive_days, count(*) FILTER (WHERE failed) AS failures,
+       count(*) FILTER (WHERE failed) / count(*) * 365.0 * 100.0 AS annualized_failure_rate
+FROM pairs GROUP BY day ORDER BY day
+"""
+
+FAILURE_AGE_BY_MODEL = f"""
+WITH obs AS ({OBSERVATIONS}),
+firsts AS (
+  SELECT * FROM obs WHERE failure = 1 AND serial_number IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY date, s9_power_on_hours DESC NULLS LAST) = 1
+)
+SELECT model, count(*) AS failed_disks, {_EXACT_STATS}
+FROM firsts GROUP BY model ORDER BY model NULLS LAST
+"""
+
 VAULT_MODEL_MIX = f"""
 WITH obs AS ({OBSERVATIONS}),
 in_vault AS (SELECT * FROM obs WHERE vault_id IS NOT NULL),
@@ -513,6 +534,8 @@ REFERENCE_SQL = {
     "failures_by_vault_model": FAILURES_BY_VAULT_MODEL,
     "model_failure_rate": MODEL_FAILURE_RATE,
     "vault_failure_rate": VAULT_FAILURE_RATE,
+    "daily_failure_rate": DAILY_FAILURE_RATE,
+    "failure_age_by_model": FAILURE_AGE_BY_MODEL,
     "vault_model_mix": VAULT_MODEL_MIX,
     "top_models_per_vault": TOP_MODELS_PER_VAULT,
     "duplicate_disk_days": DUPLICATE_DISK_DAYS,
