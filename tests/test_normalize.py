@@ -70,7 +70,7 @@ def test_validate_reports_each_bad_field_once(spark):
     good = ("f.csv", 3, "2023-05-25T00:00:00.000000", "SN", "M", "0", "1000", "5")
     schema = "drop_file string, line_no long, " + ", ".join(f"{c} string" for c in CHECKED_FIELDS)
     df = spark.createDataFrame([line, line, good], schema)
-    got = [tuple(r) for r in validate_raw_drops(df).collect()]
+    got = sorted(tuple(r) for r in validate_raw_drops(df).collect())
     assert got == [
         ("f.csv", 2, "date", "2023-05-25 00:00:00", "invalid"),
         ("f.csv", 2, "failure", "2", "invalid"),
