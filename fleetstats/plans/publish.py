@@ -20,10 +20,10 @@ from fleetstats import schema
 from fleetstats.functions.dates import ISO_DAY
 from fleetstats.plans import daily, hours, rankings
 from fleetstats.plans.common import publish_csv
-from fleetstats.plans.landing import merge_drops_into_history, typed_landing
+from fleetstats.plans.landing import commit_history, merge_drops_into_history, read_history, typed_landing
 from fleetstats.sinks.files import write_csv_new, write_csv_single
 from fleetstats.sinks.stores import read_documents, row_key, to_document, upsert_wide_column, write_documents
-from fleetstats.sinks.tables import commit_table, path_exists, read_committed
+from fleetstats.sinks.tables import path_exists, read_committed
 from fleetstats.sources.curated import normalize_observations, read_drive_days
 from fleetstats.sources.landing import read_landing_csv
 from fleetstats.sources.results import read_result_csv
@@ -237,8 +237,8 @@ def fleet_report_run(
         typed_landing(lines).write.mode("overwrite").parquet(curated_landing)
         typed = spark.read.parquet(curated_landing)
         history = normalize_observations(read_drive_days(spark, history_path))
-        commit_table(merge_drops_into_history(history, typed).drop("source"), history_root)
-    merged = read_committed(spark, history_root)
+        commit_history(merge_drops_into_history(history, typed).drop("source"), history_root)
+    merged = read_history(spark, history_root)
 
     routes = read_routes(spark, routes_path)
     results_root, export_root = f"{run_root}/results", f"{run_root}/export"
