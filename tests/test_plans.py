@@ -26,3 +26,22 @@ def test_latest_reading_limits_before_the_shuffle(spark, sf001):
     text = plan(hours.power_on_hours_summary(observations(spark, sf001)))
     assert "WindowGroupLimit" in text and "Partial" in text
     assert text.count("FileScan") == 1
+
+
+def test_refresh_reads_only_touched_day_partitions(spark, sf001):
+    from fleetstats import schema
+    from fleetstats.plans import landing
+    from fleetstats.session import table_path, work_folder
+    from fleetstats.sources.landing import read_drive_log
+    from fleetstats.sources.results import read_result_csv
+
+    run = work_folder(spark, "refresh_plan")
+    daily.daily_vault_failures_job(spark, sf001, f"{run}/stored")
+    typed = landing.typed_landing(read_drive_log(spark, table_path(sf001, "drive_log_raw")))
+    landing.merge_history_job(spark, table_path(sf001, "drive_days"), typed, f"{run}/history")
+    stored = read_result_csv(spark, f"{run}/stored", schema.DAILY_VAULT_FAILURES)
+    merged = landing.read_history(spark, f"{run}/history", with_day=True)
+    touched = [r["day"] for r in landing.landing_winners(typed).select("day").distinct().collect()]
+    text = plan(landing.refresh_daily_report(stored, merged.drop("source"), touched))
+    history_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "day#" in line]
+    assert history_scans and all("INSET" in line.split("PartitionFilters:")[1].split("]")[0] for line in history_scans)
