@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUNNING = "_running"
+# Upper bound on the partitions of one range exchange.
+MAX_RANGE_PARTITIONS = 200_000
 
 
 def _accumulate(keys: Sequence[str], columns: list[str], weight: str | None):
@@ -54,6 +56,25 @@ def _accumulate(keys: Sequence[str], columns: list[str], weight: str | None):
     return run
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for a range exchange over ``df``: its estimated size over the advisory partition size.
+
+    Adaptive execution cannot resize an exchange with an explicit partition
+    count, so the count is taken from the optimizer's size estimate (no job is
+    run), never below ``spark.sql.shuffle.partitions``; an unknown estimate
+    uses that floor.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    target = int(as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")))
+    unknown = int(as_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", f"{2**63 - 1}b")))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate >= unknown:
+        return floor
+    return max(floor, min(-(-estimate // max(target, 1)), MAX_RANGE_PARTITIONS))
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,8 +87,7 @@ def running_total(
     ``order`` lists ascending sort expressions; rows equal on keys and order
     take consecutive positions in any order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     order_names = [f"_o{i}" for i in range(len(order))]
     keyed = df.select("*", *[c.alias(nm) for c, nm in zip(order, order_names)])
     sort_cols = [*keys, *order_names]
