@@ -34,6 +34,28 @@ def format_day(day: Column, pattern: str = DAY_MONTH_YEAR) -> Column:
     return F.date_format(day, pattern)
 
 
+def reading_time_text(ts: Column) -> Column:
+    """A ``timestamp_ntz`` as full reading-time text (``yyyy-MM-ddTHH:mm:ss.ffffff``).
+
+    Built from the value's fields, so the text never depends on the session zone.
+    """
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.concat(
+        F.date_format(F.to_date(ts), "yyyy-MM-dd"),
+        F.lit("T"),
+        two(F.hour(ts)),
+        F.lit(":"),
+        two(F.minute(ts)),
+        F.lit(":"),
+        two(F.floor(micros / 1_000_000)),
+        F.lit("."),
+        F.lpad((micros % 1_000_000).cast("string"), 6, "0"),
+    )
+
+
 def format_date(text: Column, pattern: str = DAY_MONTH_YEAR) -> Column:
     """Reading-time text to its day as text; NULL when the text is not a full reading time."""
     return format_day(parse_reading_time(text), pattern)

@@ -30,9 +30,21 @@ def newest_first() -> list[Column]:
     ]
 
 
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def _time_ordinal(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, computed from its fields.
+
+    Converting to an instant (or formatting) goes through the session zone,
+    where a daylight-saving gap maps two wall-clock times to one instant;
+    the extracted day, hour, minute and second fields do not.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts) * 1_000_000
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + seconds.cast("long")
+    )
 
 
 def newest_first_key() -> Column:
@@ -41,7 +53,7 @@ def newest_first_key() -> Column:
     model, vault = F.col("model"), F.col("vault_id")
     return F.struct(
         date.isNull().alias("k0"),
-        (-_micros(date)).alias("k1"),
+        (-_time_ordinal(date)).alias("k1"),
         failure.isNull().alias("k2"),
         (-failure.cast("long")).alias("k3"),
         hours.isNull().alias("k4"),

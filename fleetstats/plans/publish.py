@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstats import schema
-from fleetstats.functions.dates import ISO_DAY
+from fleetstats.functions.dates import ISO_DAY, reading_time_text
 from fleetstats.plans import daily, hours, rankings
 from fleetstats.plans.common import publish_csv
 from fleetstats.plans.landing import commit_history, merge_drops_into_history, read_history, typed_landing
@@ -42,7 +42,7 @@ def stored_layout(obs: DataFrame) -> DataFrame:
         return F.struct(F.col(c).cast(dtype).alias("member0"), F.lit(None).cast("string").alias("member1"))
 
     return obs.select(
-        F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("date"),
+        reading_time_text(F.col("date")).alias("date"),
         "serial_number",
         "model",
         wrap("failure", "bigint").alias("failure"),

@@ -107,3 +107,30 @@ def test_wrapped_flat_and_csv_layouts_give_the_same_rows(spark):
     expected = sorted(map(tuple, from_wrapped.collect()), key=str)
     assert sorted(map(tuple, from_flat.collect()), key=str) == expected
     assert sorted(map(tuple, from_csv.collect()), key=str) == expected
+
+
+def test_reading_times_do_not_depend_on_the_session_zone(spark):
+    from fleetstats.functions.dates import reading_time_text
+    from fleetstats.functions.ordering import newest_first_key
+
+    # Clocks in this zone jumped from 00:00 to 01:00 on 2023-09-03.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        texts = ["2023-09-03T00:30:00.25", "2023-09-03T01:30:00.000001", "1969-12-31T23:59:59.999999"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(
+            F.col("t").cast("timestamp_ntz").alias("date"),
+            F.lit(None).cast("int").alias("failure"),
+            F.lit(None).cast("double").alias("s9_power_on_hours"),
+            F.lit(None).cast("string").alias("model"),
+            F.lit(None).cast("int").alias("vault_id"),
+        )
+        got = df.select(reading_time_text(F.col("date")).alias("text"), newest_first_key().alias("k")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.text for r in got] == ["2023-09-03T00:30:00.250000", "2023-09-03T01:30:00.000001", "1969-12-31T23:59:59.999999"]
+    epoch_micros = [-(r.k.k1) for r in got]
+    expected = [
+        int((dt.datetime.fromisoformat(t) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)) for t in texts
+    ]
+    assert epoch_micros == expected
