@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats import schema
+from fleetstats.functions.ordering import newest_first
 from fleetstats.operators.failures import failure_rows
 from fleetstats.operators.latest import latest_observation, number_observations
 from fleetstats.operators.quantiles import (
@@ -161,6 +162,67 @@ def failure_age_by_model(obs: DataFrame) -> DataFrame:
     )
 
 
+
+def disk_failure_survival(obs: DataFrame, band: float = BAND_HOURS) -> DataFrame:
+    """Per model: the share of disks that pass each hours band without failing.
+
+    A product-limit (Kaplan-Meier) estimate over power-on hours bands. Each
+    disk with a serial number leaves observation once, among its dated
+    readings: at its first failure reading (earliest date, ties to the largest
+    hours) or, if it never failed, at its last reading, which censors it
+    rather than counting it as a survivor of later bands. The model is that
+    exit reading's model text; exits without known hours are left out. For
+    each band in which a model's disks leave, ``at_risk`` counts its disks
+    leaving in this band or later, ``failed`` and ``censored`` those leaving
+    in it, and ``survival`` is the product of ``1 - failed / at_risk`` over
+    this band and all earlier ones.
+
+    Plan shape: one scan and one rank-1 window by disk whose order puts
+    failure readings first (earliest, then largest hours) and otherwise
+    follows the newest-first order, so rank 1 is the exit reading in both
+    cases; Spark limits it per partition before the shuffle. The
+    (model, band) aggregate combines partially before its shuffle, so a hot
+    model sends one row per band per partition; only that small table feeds
+    the running windows by model.
+    """
+    dated = obs.filter(F.col("serial_number").isNotNull() & F.col("date").isNotNull())
+    failed = F.col("failure") == 1
+    exit_order = Window.partitionBy("serial_number").orderBy(
+        F.when(failed, 0).otherwise(1),
+        F.when(failed, F.col("date")).asc_nulls_last(),
+        F.when(failed, F.col(HOURS)).desc_nulls_last(),
+        *newest_first(),
+    )
+    exits = (
+        dated.withColumn("_rank", F.row_number().over(exit_order))
+        .filter((F.col("_rank") == 1) & F.col(HOURS).isNotNull())
+        .select("model", HOURS, F.when(failed, 1).otherwise(0).alias("_failed"))
+    )
+    start = (F.floor(F.col(HOURS) / band) * band).cast("double")
+    bands = exits.groupBy("model", start.alias("band_start_hours")).agg(
+        F.sum("_failed").alias("failed"), F.count(F.lit(1)).alias("_leaving")
+    )
+    later = Window.partitionBy("model").orderBy(F.col("band_start_hours").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    earlier = Window.partitionBy("model").orderBy("band_start_hours").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    at_risk = bands.withColumn("at_risk", F.sum("_leaving").over(later))
+    factor = F.lit(1.0) - F.col("failed") / F.col("at_risk")
+    steps = at_risk.withColumn("_zero", F.when(factor <= 0, 1).otherwise(0)).withColumn(
+        "_log", F.when(factor > 0, F.ln(factor)).otherwise(F.lit(0.0))
+    )
+    survival = F.when(F.sum("_zero").over(earlier) > 0, F.lit(0.0)).otherwise(F.exp(F.sum("_log").over(earlier)))
+    return steps.select(
+        "model",
+        "band_start_hours",
+        F.col("at_risk").cast("long").alias("at_risk"),
+        F.col("failed").cast("long").alias("failed"),
+        (F.col("_leaving") - F.col("failed")).cast("long").alias("censored"),
+        survival.alias("survival"),
+    ).orderBy(F.col("model").asc_nulls_last(), "band_start_hours")
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -209,5 +271,9 @@ def failure_age_by_model_report(spark: SparkSession, data_dir: str) -> DataFrame
     return failure_age_by_model(failure_observations(spark, data_dir))
 
 
+def disk_failure_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disk_failure_survival(observations(spark, data_dir))
+
+
 def power_on_hours_by_model_exact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_on_hours_by_model_exact(observations(spark, data_dir))

@@ -352,6 +352,38 @@ SELECT model, count(*) AS failed_disks, {_EXACT_STATS}
 FROM firsts GROUP BY model ORDER BY model NULLS LAST
 """
 
+DISK_FAILURE_SURVIVAL = f"""
+WITH obs AS ({OBSERVATIONS}),
+dated AS (SELECT * FROM obs WHERE serial_number IS NOT NULL AND date IS NOT NULL),
+exits AS (
+  SELECT model, s9_power_on_hours, CASE WHEN failure = 1 THEN 1 ELSE 0 END AS failed FROM dated
+  QUALIFY row_number() OVER (
+    PARTITION BY serial_number
+    ORDER BY CASE WHEN failure = 1 THEN 0 ELSE 1 END,
+             CASE WHEN failure = 1 THEN date END ASC NULLS LAST,
+             CASE WHEN failure = 1 THEN s9_power_on_hours END DESC NULLS LAST,
+             {_NEWEST_FIRST}) = 1
+),
+bands AS (
+  SELECT model, CAST(floor(s9_power_on_hours / 5000) * 5000 AS DOUBLE) AS band_start_hours,
+         sum(failed) AS failed, count(*) AS leaving
+  FROM exits WHERE s9_power_on_hours IS NOT NULL GROUP BY ALL
+),
+risk AS (
+  SELECT *, sum(leaving) OVER (PARTITION BY model ORDER BY band_start_hours DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk
+  FROM bands
+),
+steps AS (SELECT *, 1.0 - failed / at_risk AS factor FROM risk)
+SELECT model, band_start_hours, CAST(at_risk AS BIGINT) AS at_risk, CAST(failed AS BIGINT) AS failed,
+       CAST(leaving - failed AS BIGINT) AS censored,
+       CASE WHEN sum(CASE WHEN factor <= 0 THEN 1 ELSE 0 END) OVER w > 0 THEN 0.0
+            ELSE exp(sum(CASE WHEN factor > 0 THEN ln(factor) ELSE 0.0 END) OVER w) END AS survival
+FROM steps
+WINDOW w AS (PARTITION BY model ORDER BY band_start_hours ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+ORDER BY model NULLS LAST, band_start_hours
+"""
+
 VAULT_MODEL_MIX = f"""
 WITH obs AS ({OBSERVATIONS}),
 in_vault AS (SELECT * FROM obs WHERE vault_id IS NOT NULL),
@@ -536,6 +568,7 @@ REFERENCE_SQL = {
     "vault_failure_rate": VAULT_FAILURE_RATE,
     "daily_failure_rate": DAILY_FAILURE_RATE,
     "failure_age_by_model": FAILURE_AGE_BY_MODEL,
+    "disk_failure_survival": DISK_FAILURE_SURVIVAL,
     "vault_model_mix": VAULT_MODEL_MIX,
     "top_models_per_vault": TOP_MODELS_PER_VAULT,
     "duplicate_disk_days": DUPLICATE_DISK_DAYS,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -12,7 +13,7 @@ from fleetstats.operators.ordered import RUNNING, running_total
 from fleetstats.operators.quantiles import exact_quantiles
 from fleetstats.operators.runs import consecutive_runs, day_gaps
 from fleetstats.sources.curated import normalize_observations
-from tests.helpers import wrapped
+from tests.helpers import as_set, wrapped
 
 
 def _skewed_rows(n=3000, seed=7):
@@ -93,3 +94,63 @@ def test_runs_and_gaps(spark):
     assert runs == [("2023-04-01", "2023-04-03", 3), ("2023-04-06", "2023-04-06", 1), ("2023-04-08", "2023-04-09", 2)]
     gaps = sorted((str(r.gap_start), str(r.gap_end), r.missing_days) for r in day_gaps(days, ["k"], "day").collect())
     assert gaps == [("2023-04-04", "2023-04-05", 2), ("2023-04-07", "2023-04-07", 1)]
+
+
+def _brute_survival(rows, band=5000.0):
+    """Product-limit survival per (model, band) computed directly from normalized rows."""
+    by_disk = {}
+    for r in rows:
+        if r.serial_number is not None and r.date is not None:
+            by_disk.setdefault(r.serial_number, []).append(r)
+    exits = []
+    for readings in by_disk.values():
+        failures = [r for r in readings if r.failure == 1]
+        if failures:
+            pick = min(failures, key=lambda r: (r.date, r.s9_power_on_hours is None, -(r.s9_power_on_hours or 0)))
+        else:
+            pick = max(readings, key=lambda r: r.date)
+        if pick.s9_power_on_hours is not None:
+            exits.append((pick.model, math.floor(pick.s9_power_on_hours / band) * band, int(pick.failure == 1)))
+    out = []
+    for model in {m for m, _, _ in exits}:
+        mine = [(b, f) for m, b, f in exits if m == model]
+        survival = 1.0
+        for b in sorted({b for b, _ in mine}):
+            at_risk = sum(1 for x, _ in mine if x >= b)
+            failed = sum(f for x, f in mine if x == b)
+            survival *= 1 - failed / at_risk
+            out.append((model, float(b), at_risk, failed, sum(1 for x, _ in mine if x == b) - failed, survival))
+    return out
+
+
+def test_disk_failure_survival_matches_brute_force(spark):
+    from fleetstats.plans.hours import disk_failure_survival
+
+    T = "T00:00:00.000000"
+    rows = [
+        ("2023-04-01" + T, "A", "M1", 0, 1, 100.0),
+        ("2023-04-02" + T, "A", "M1", 0, 1, 200.0),
+        ("2023-04-02" + T, "A", "M1", 0, 1, 200.0),  # a repeated reading
+        ("2023-04-02" + T, "B", "M1", 1, 1, 6000.0),
+        ("2023-04-03" + T, "B", "M1", 0, 1, 6100.0),  # reports again after failing
+        ("2023-04-01" + T, "C", "M1", 1, 2, 12000.0),
+        ("2023-04-03" + T, "C", "M1", 1, 2, 12100.0),
+        ("2023-04-01" + T, "D", "M1", 1, 2, None),  # first failure without hours: left out
+        ("2023-04-02" + T, "D", "M1", 0, 2, 300.0),
+        ("2023-04-05" + T, "E", "M1", 1, 2, 7000.0),  # same-day failures: the larger hours count
+        ("2023-04-05" + T, "E", "M1", 1, 2, 9000.0),
+        ("2023-04-01" + T, None, "M1", 1, 2, 100.0),
+        (None, "F", "M1", 1, 2, 100.0),  # undated failure: F counts as censored
+        ("2023-04-02" + T, "F", "M1", 0, 2, 16000.0),
+        ("2023-04-02" + T, "G", "M1", 2, 2, 16500.0),  # an odd flag is not a failure
+        ("2023-04-01" + T, "H", "M2", 1, 3, 10.0),
+        ("2023-04-01" + T, "I", "M2", 1, 3, 20.0),
+        ("2023-04-01" + T, "J", "M2", 1, 3, 30.0),
+        ("2023-04-01" + T, "K", None, 1, 3, 5500.0),
+    ]
+    obs = normalize_observations(wrapped(spark, rows))
+    got = disk_failure_survival(obs).collect()
+    assert as_set(got) == as_set(_brute_survival(obs.collect()))
+    by_key = {(r.model, r.band_start_hours): r for r in got}
+    assert by_key[("M2", 0.0)].survival == 0.0 and by_key[("M2", 0.0)].at_risk == 3
+    assert by_key[("M1", 5000.0)].failed == 2 and by_key[("M1", 15000.0)].censored == 2
