@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats import schema
@@ -134,6 +134,49 @@ def daily_fleet_census(obs: DataFrame) -> DataFrame:
     )
 
 
+def _poisson_upper_tail(k: Column, lam: Column) -> Column:
+    """P(X >= k) for X ~ Poisson(lam), k >= 1: one minus the terms below k, summed in log space."""
+
+    def step(acc: Column, i: Column) -> Column:
+        term = F.exp(-lam + i * F.ln(lam) - acc["log_fact"])
+        return F.struct((acc["below"] + term).alias("below"), (acc["log_fact"] + F.ln(i + 1)).alias("log_fact"))
+
+    start = F.struct(F.lit(0.0).alias("below"), F.lit(0.0).alias("log_fact"))
+    below = F.aggregate(F.sequence(F.lit(0).cast("long"), k - 1), start, step, lambda acc: acc["below"])
+    return F.greatest(F.lit(0.0), F.lit(1.0) - below)
+
+
+def vault_day_failure_clusters(obs: DataFrame, max_p_value: float = 0.001, min_failures: int = 2) -> DataFrame:
+    """Vault-days with far more failure readings than the vault's own daily rate explains.
+
+    ``expected`` is the vault's failure readings per observed day (days on
+    which it reported any reading). A vault-day with at least
+    ``min_failures`` failure readings is reported when the chance of that
+    many or more under a Poisson count with that mean, ``p_value``, is below
+    ``max_p_value``. Unlike the fixed 2-to-4 band of the daily report, this
+    adapts to large vaults, where a few failures a day are normal, and small
+    ones, where two are not. Readings without a date or vault are left out.
+
+    Plan shape: one scan aggregated to (day, vault) with a partial combine,
+    so a hot vault sends one row per day per partition; the per-vault rate is
+    a window over that small table and the tail sum runs JVM-side over at
+    most ``failures`` terms per row.
+    """
+    dated = obs.filter(F.col("date").isNotNull() & F.col("vault_id").isNotNull())
+    days = dated.groupBy(reading_day(F.col("date")).alias("day"), "vault_id").agg(
+        F.count(F.when(F.col("failure") == 1, 1)).alias("failure_count")
+    )
+    vault = Window.partitionBy("vault_id")
+    rated = days.withColumn("expected", F.sum("failure_count").over(vault) / F.count(F.lit(1)).over(vault))
+    tested = rated.filter(F.col("failure_count") >= min_failures).withColumn(
+        "p_value", _poisson_upper_tail(F.col("failure_count"), F.col("expected"))
+    )
+    return (
+        tested.filter(F.col("p_value") < max_p_value)
+        .select("day", "vault_id", "failure_count", "expected", "p_value")
+        .orderBy("day", "vault_id")
+    )
+
 def daily_vault_failures_sql(spark: SparkSession, stored: DataFrame) -> DataFrame:
     """The daily vault failure report in Spark SQL over a view of the stored history."""
     register_format_date(spark)
@@ -193,6 +236,10 @@ def daily_fleet_census_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def vault_day_failure_clusters_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vault_day_failure_clusters(observations(spark, data_dir))
+
+
 def normalize_observations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical observation rows of the curated history."""
     return observations(spark, data_dir)

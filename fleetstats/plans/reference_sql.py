@@ -87,6 +87,25 @@ WITH obs AS ({OBSERVATIONS}), {_DAY_VAULT_COUNTS}
 SELECT failure_count, count(*) AS vault_days FROM counts GROUP BY failure_count ORDER BY failure_count
 """
 
+VAULT_DAY_FAILURE_CLUSTERS = f"""
+WITH obs AS ({OBSERVATIONS}),
+days AS (
+  SELECT CAST(date AS DATE) AS day, vault_id, count(*) FILTER (WHERE failure = 1) AS failure_count
+  FROM obs WHERE date IS NOT NULL AND vault_id IS NOT NULL GROUP BY ALL
+),
+rated AS (
+  SELECT *, sum(failure_count) OVER (PARTITION BY vault_id) / count(*) OVER (PARTITION BY vault_id) AS expected
+  FROM days
+),
+tested AS (
+  SELECT day, vault_id, failure_count, expected,
+         greatest(0.0, 1.0 - list_sum(list_transform(range(0, failure_count),
+                                                     lambda i: exp(-expected + i * ln(expected) - lgamma(i + 1))))) AS p_value
+  FROM rated WHERE failure_count >= 2
+)
+SELECT * FROM tested WHERE p_value < 0.001 ORDER BY day, vault_id
+"""
+
 DAILY_FLEET_CENSUS = f"""
 WITH obs AS ({OBSERVATIONS})
 SELECT CAST(date AS DATE) AS day, count(*) AS readings, count(DISTINCT serial_number) AS disks,
@@ -568,6 +587,7 @@ REFERENCE_SQL = {
     "vault_failure_rate": VAULT_FAILURE_RATE,
     "daily_failure_rate": DAILY_FAILURE_RATE,
     "failure_age_by_model": FAILURE_AGE_BY_MODEL,
+    "vault_day_failure_clusters": VAULT_DAY_FAILURE_CLUSTERS,
     "disk_failure_survival": DISK_FAILURE_SURVIVAL,
     "vault_model_mix": VAULT_MODEL_MIX,
     "top_models_per_vault": TOP_MODELS_PER_VAULT,

@@ -154,3 +154,35 @@ def test_disk_failure_survival_matches_brute_force(spark):
     by_key = {(r.model, r.band_start_hours): r for r in got}
     assert by_key[("M2", 0.0)].survival == 0.0 and by_key[("M2", 0.0)].at_risk == 3
     assert by_key[("M1", 5000.0)].failed == 2 and by_key[("M1", 15000.0)].censored == 2
+
+
+def test_vault_day_failure_clusters_match_a_direct_poisson_tail(spark):
+    from fleetstats.plans.daily import vault_day_failure_clusters
+
+    def day(d):
+        return f"2023-04-{d:02d}T00:00:00.000000"
+
+    rows = []
+    # Vault 1: ten quiet days with one failure each and a burst of six on the 12th.
+    for d in range(1, 11):
+        rows.append((day(d), f"Q{d}", "M", 1, 1, 10.0))
+    rows += [(day(12), f"B{i}", "M", 1, 1, 10.0) for i in range(6)]
+    rows.append((day(12), "B0", "M", 1, 1, 10.0))  # a repeated failure reading counts again
+    # Vault 2: two failures a day every day is its normal rate, never a cluster.
+    for d in range(1, 8):
+        rows += [(day(d), f"N{d}{i}", "M", 1, 2, 10.0) for i in range(2)] + [(day(d), f"H{d}", "M", 0, 2, 10.0)]
+    rows += [
+        (day(12), "X", "M", 1, None, 10.0),  # no vault: left out
+        (None, "Y", "M", 1, 1, 10.0),  # no date: left out
+        (day(13), "Z", "M", 0, 1, 10.0),  # a quiet observed day lowers vault 1's rate
+    ]
+    got = vault_day_failure_clusters(normalize_observations(wrapped(spark, rows))).collect()
+
+    def tail(k, lam):
+        return max(0.0, 1.0 - sum(math.exp(-lam) * lam**i / math.factorial(i) for i in range(k)))
+
+    expected_rate = 17 / 12
+    assert [(r.vault_id, r.day.day, r.failure_count) for r in got] == [(1, 12, 7)]
+    assert math.isclose(got[0].expected, expected_rate)
+    assert math.isclose(got[0].p_value, tail(7, expected_rate), rel_tol=1e-9)
+    assert tail(2, 2.0) >= 0.001
