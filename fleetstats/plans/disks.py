@@ -16,7 +16,7 @@ of the time span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats.functions.dates import reading_day
@@ -133,13 +133,17 @@ def hours_regressions(obs: DataFrame) -> DataFrame:
     )
 
 
+def model_key(model: Column) -> Column:
+    """A model's text without case or surrounding white space: spellings of one model share it."""
+    return F.lower(F.regexp_replace(model, _EDGE_SPACE, ""))
+
 def model_name_variants(stored: DataFrame) -> DataFrame:
     """Model spellings that differ only in case or surrounding white space."""
     spellings = (
         stored.filter(F.col("model").isNotNull())
         .groupBy("model")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("model_key", F.lower(F.regexp_replace("model", _EDGE_SPACE, "")))
+        .withColumn("model_key", model_key(F.col("model")))
     )
     return (
         spellings.groupBy("model_key")
@@ -149,6 +153,27 @@ def model_name_variants(stored: DataFrame) -> DataFrame:
     )
 
 
+def model_variant_failures(obs: DataFrame) -> DataFrame:
+    """Readings and failure readings per model with its spellings merged by ``model_key``.
+
+    The per-model failure counts split one model across spellings that
+    differ only in case or surrounding white space; this report counts them
+    together and says how many spellings each key merged. Readings without a
+    model are left out. One scan and one aggregate by key with a partial
+    combine (the spelling count adds a distinct (key, model) step, whose size
+    is the number of spellings, not readings).
+    """
+    keyed = obs.filter(F.col("model").isNotNull()).withColumn("model_key", model_key(F.col("model")))
+    return (
+        keyed.groupBy("model_key")
+        .agg(
+            F.countDistinct("model").alias("spellings"),
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(F.col("failure") == 1, 1)).alias("failure_count"),
+        )
+        .orderBy(F.col("failure_count").desc(), "model_key")
+    )
+
 def dedupe_observations(stored: DataFrame) -> DataFrame:
     """One copy of each distinct stored row; rows differing in any field, ``member1`` included, stay."""
     return stored.distinct()
@@ -190,5 +215,9 @@ def hours_regressions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours_regressions(observations(spark, data_dir))
 
 
+def model_variant_failures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_variant_failures(observations(spark, data_dir))
+
+
 def model_name_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_name_variants(read_drive_days(spark, table_path(data_dir, "drive_days")))

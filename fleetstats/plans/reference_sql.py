@@ -496,6 +496,13 @@ SELECT model_key, list_sort(list(model)) AS variants, CAST(sum(n) AS BIGINT) AS
 FROM spellings GROUP BY model_key HAVING count(*) >= 2 ORDER BY 1
 """
 
+MODEL_VARIANT_FAILURES = f"""
+WITH obs AS ({OBSERVATIONS})
+SELECT lower(regexp_replace(model, '^\\s+|\\s+$', '', 'g')) AS model_key, count(DISTINCT model) AS spellings,
+       count(*) AS readings, count(*) FILTER (WHERE failure = 1) AS failure_count
+FROM obs WHERE model IS NOT NULL GROUP BY 1 ORDER BY failure_count DESC, model_key
+"""
+
 SUM_BY_MODEL = f"""
 WITH obs AS ({OBSERVATIONS})
 SELECT model, CAST(sum(failure) AS BIGINT) AS failures_count FROM obs GROUP BY model ORDER BY model NULLS LAST
@@ -587,6 +594,7 @@ REFERENCE_SQL = {
     "vault_failure_rate": VAULT_FAILURE_RATE,
     "daily_failure_rate": DAILY_FAILURE_RATE,
     "failure_age_by_model": FAILURE_AGE_BY_MODEL,
+    "model_variant_failures": MODEL_VARIANT_FAILURES,
     "vault_day_failure_clusters": VAULT_DAY_FAILURE_CLUSTERS,
     "disk_failure_survival": DISK_FAILURE_SURVIVAL,
     "vault_model_mix": VAULT_MODEL_MIX,
