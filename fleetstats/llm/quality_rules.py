@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import let, table, words
+from fleetstats.llm.common import let, saved, table, words
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -223,7 +223,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         .select(F.col("doc_id").alias("id"), "bad", (F.pmod(order, F.lit(3)) == 0).alias("holdout"))
     )
     own = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(sample), "id")
-    measured = own.select(text_statistics(F.col("text")).alias("s"), "bad", "holdout").where(~base_failed(F.col("s")))
+    # Written first, as Spark would otherwise test every text before the join picks the labelled ones.
+    measured = saved(own.select(text_statistics(F.col("text")).alias("s"), "bad", "holdout"), "labelled_statistics")
+    measured = measured.where(~base_failed(F.col("s")))
     values = features(F.col("s"))
     return learn_rules(measured.select(*[c.alias(n) for n, c in values.items()], "bad", "holdout"), list(values))
 
