@@ -39,3 +39,10 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
+def advisory_bytes(spark: SparkSession) -> int:
+    """The session's target size of a shuffle partition, e.g. `64MB`."""
+    text = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m").lower().removesuffix("b")
+    unit = {"k": 10, "m": 20, "g": 30, "t": 40}.get(text[-1:], 0)
+    return int(text.rstrip("kmgt")) << unit

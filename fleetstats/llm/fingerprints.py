@@ -5,7 +5,8 @@ keeps, for each bucket, only the quartile its count falls into (two bits), and t
 length on a logarithmic scale. Small edits move few buckets across a quartile, so the
 summed differences of two digests say how much two texts have in common.
 
-Null texts count as empty. Equal texts have equal fingerprints, at any length.
+Null texts count as empty. Equal texts have equal fingerprints, at any length. Rows without
+a doc_id have no successor and are left out; rows with the same doc_id follow one another.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import table
+from fleetstats.llm.common import advisory_bytes, table
 
 BUCKETS = 256
 #: Odd factors that spread the three bytes of a triplet over 32 bits.
@@ -30,8 +32,8 @@ LENGTH_STEP = 1.25
 CODE_DISTANCE = np.array([[0, 1, 2, 6], [1, 0, 1, 2], [2, 1, 0, 1], [6, 2, 1, 0]])
 #: The score at which two texts have nothing in common; larger ones are cut to it.
 MAX_DIFFERENCE = 1.5 * BUCKETS
-#: Text bytes that one task of the neighbour comparison holds on average.
-BAND_BYTES = 32 << 20
+#: Most tasks of the neighbour comparison; its bands are as large as the session's advisory partition size or more.
+MAX_BANDS = 100_000
 
 RESULT = (
     "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -91,28 +93,37 @@ def _schema() -> pa.Schema:
     return pa.schema([(f.split()[0], kinds[f.split()[1]]) for f in RESULT.split(", ")])
 
 
-def compare_with_next(docs: DataFrame, band_bytes: int = BAND_BYTES) -> DataFrame:
+def _places(cuts: np.ndarray):
+    """A function of doc_id: the bands it visits, as (band, guest)."""
+
+    @F.pandas_udf("array<struct<band:int,guest:boolean>>")
+    def visits(ids: pd.Series) -> pd.Series:
+        band = np.searchsorted(cuts, ids.to_numpy(), side="right") - 1
+        opens = cuts[band] == ids.to_numpy()
+        return pd.Series(
+            [[(b, False), ((b - 1) % len(cuts), True)] if o else [(b, False)] for b, o in zip(band.tolist(), opens, strict=True)]
+        )
+
+    return visits
+
+
+def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint every document, its edited text and its successor by doc_id (the first follows the last).
 
     The ids are cut into bands at ids taken from the data. The first document of each
     band also visits the band before as its last row, so one shuffle of the texts brings
     all neighbours together and no task sees more than a band.
     """
-    own = docs.select("doc_id", "text")
-    size = own.agg(F.sum(F.octet_length("text")).alias("b"), F.min("doc_id").alias("first")).first()
-    n = 1 + (size["b"] or 0) // band_bytes
-    cuts = [size["first"]]
+    own = docs.select("doc_id", "text").where("doc_id is not null")
+    size = own.agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("doc_id").alias("first")).first()
+    if size["first"] is None:
+        return docs.sparkSession.createDataFrame([], RESULT)
+    n = min(MAX_BANDS, 1 + (size["bytes"] or 0) // advisory_bytes(docs.sparkSession))
+    cuts = {size["first"]}
     if n > 1:
         points = F.array(*[F.lit(k / n) for k in range(1, n)])
-        cuts = sorted({*cuts, *own.agg(F.percentile_approx("doc_id", points, 100 * n)).first()[0]})
-    starts = F.array(*[F.lit(c).cast("long") for c in cuts])
-    band = F.size(F.filter(starts, lambda c: c <= F.col("doc_id"))) - 1
-    before = F.pmod(F.col("band") - 1, F.lit(len(cuts)))
-    visits = F.when(
-        F.array_contains(starts, F.col("doc_id")),
-        F.array(F.struct("band", F.lit(False).alias("guest")), F.struct(before.alias("band"), F.lit(True).alias("guest"))),
-    ).otherwise(F.array(F.struct("band", F.lit(False).alias("guest"))))
-    placed = own.withColumn("band", band).select(F.explode(visits).alias("v"), "doc_id", "text")
+        cuts |= {*own.agg(F.percentile_approx("doc_id", points, 100 * n)).first()[0]}
+    placed = own.select(F.explode(_places(np.array(sorted(cuts)))("doc_id")).alias("v"), "doc_id", "text")
     return (
         placed.select("v.band", "v.guest", "doc_id", "text")
         .repartitionByRange(len(cuts), "band")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.common import table
+from fleetstats.llm.common import saved, table
 from fleetstats.llm.url_filter import url_host
 
 #: Comments, declarations, elements whose content isn't markup, and tags (also cut off at the end).
@@ -51,6 +51,10 @@ FURNITURE_WORDS = frozenset(
 )
 
 
+#: Hosts up to which their paths are broadcast (about 100 bytes each); beyond, Spark joins and splits large hosts.
+BROADCAST_HOSTS = 200_000
+
+
 def _attribute(pattern: re.Pattern, attributes: str) -> list[str]:
     return [word for m in pattern.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").split()]
 
@@ -173,7 +177,9 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars."""
-    paths = host_paths(pages).withColumnRenamed("host", "path_host")
+    paths = saved(host_paths(pages).withColumnRenamed("host", "path_host"), "host_paths")
+    if paths.count() <= BROADCAST_HOSTS:
+        paths = F.broadcast(paths)
     own = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     return (
         own.join(paths, F.col("host") == F.col("path_host"), "left")

@@ -205,13 +205,13 @@ class Labeller:
 
 def fit(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> LanguageModel:
     """Train on at most `max_docs` documents (text, lang) with a language, chosen by hash of the text's id."""
-    ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).select(F.col("doc_id").alias("id"))
+    own = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    chosen = own.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).select(F.col("doc_id").alias("id"))
     step = lambda w: F.greatest(F.lit(0), F.size(w) - PIECE) / (TRAIN_PIECES - 1)
     places = F.sequence(F.lit(0), F.lit(TRAIN_PIECES - 1))
     piece = lambda w: F.transform(places, lambda k: F.slice(w, F.floor(k * step(w)).cast("int") + 1, PIECE))
     spread = let(words(F.col("text")), lambda w: F.array_join(F.flatten(F.array_distinct(piece(w))), " "))
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("doc_id", spread.alias("text"), "lang")
+    rows = own.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("doc_id", spread.alias("text"), "lang")
     return train([(r["text"], r["lang"]) for r in sorted(rows.collect())])
 
 

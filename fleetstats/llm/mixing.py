@@ -109,8 +109,11 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents as mixed: each as many times as it has copies, none for 0."""
-    plan = mixed.where("copies > 0").select(F.col("doc_id").alias("mix_id"), F.col("copies").alias("mix_copies"))
+    """The documents as mixed: each as many times as it has copies, none for 0.
+
+    Rows that share a doc_id all get the largest number of copies dealt to one of them.
+    """
+    plan = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("copies").alias("mix_copies"))
     joined = docs.join(plan, docs["doc_id"] == plan["mix_id"])
     times = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")
     return joined.select(*[docs[c] for c in docs.columns], times).select(*docs.columns)

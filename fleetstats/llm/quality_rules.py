@@ -109,10 +109,10 @@ Rule = tuple[Condition, ...]
 
 def rejected_by(rules: list[Rule], values: dict[str, Column]) -> Column:
     """Number (from 1) of the first rule that fires, or 0: the decision list as one CASE expression."""
-    out = None
+    out = F
     for k, rule in enumerate(rules, 1):
-        out = (out or F).when(_all(rule, values), F.lit(k))
-    return F.lit(0) if out is None else out.otherwise(F.lit(0))
+        out = out.when(_all(rule, values), F.lit(k))
+    return out.otherwise(F.lit(0)) if rules else F.lit(0)
 
 
 def _all(rule: Rule, values: dict[str, Column]) -> Column:

@@ -14,7 +14,8 @@ a document with a smaller doc_id, or earlier in the same document.
 The few anchors that are very frequent (at most `HOT_SHARE` can be) would fill a shard, so
 their segments are cut into single windows, which step 2 settles alone.
 
-Null texts have no words. Texts of under `WINDOW` words stay as they are.
+Null texts have no words. Texts of under `WINDOW` words stay as they are. Rows with the same
+doc_id count as one document; they lose what is repeated in any of them.
 """
 
 from __future__ import annotations
@@ -203,8 +204,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     found = docs.mapInArrow(_segments(hot), SEGMENTS)
     again = found.where("not hot").join(counts.select("anchor"), "anchor", "left_semi")
     merged = saved(again.union(found.where("hot")), "segments")
-    contents = merged.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.max("loops").alias("loops"), F.max("windows").alias("windows")
+    # Written, so that the join below is a plain one, whose frequent keys Spark can split.
+    contents = saved(
+        merged.groupBy("anchor", "content").agg(
+            F.min(F.struct("doc_id", "start")).alias("first"),
+            F.max("loops").alias("loops"),
+            F.max("windows").alias("windows"),
+        ),
+        "contents",
     )
     later = (
         merged.join(contents.select("anchor", "content", "first"), ["anchor", "content"])
@@ -236,8 +243,8 @@ def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
 def _gone(n_words: int, ranges: list[dict]) -> np.ndarray:
     """Which of a document's words are inside a range."""
     depth = np.zeros(n_words + 1, np.int64)
-    np.add.at(depth, [r["begin"] for r in ranges], 1)
-    np.add.at(depth, [r["end"] for r in ranges], -1)
+    np.add.at(depth, [min(r["begin"], n_words) for r in ranges], 1)
+    np.add.at(depth, [min(r["end"], n_words) for r in ranges], -1)
     return depth.cumsum()[:-1] > 0
 
 

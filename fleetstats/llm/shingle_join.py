@@ -286,7 +286,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those linked to one with a smaller doc_id, with all their columns."""
     kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
