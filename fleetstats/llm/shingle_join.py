@@ -58,11 +58,23 @@ def difference(size: int, percent: int) -> int:
 
 
 def part_count(level: int, percent: int) -> int:
-    """Parts for smaller sets of under 2 ** (level + 1) shingles: more than can differ, and some to spare."""
+    """Parts that sets are dealt into if the smaller has under 2 ** (level + 1) shingles: more than can differ."""
     most = difference((2 << level) - 1, percent)
     return most + 3 + most // 8
 
 
+def listed_parts(sizes: np.ndarray, level: int, percent: int) -> np.ndarray:
+    """How many parts, from the first on, two sets list if the smaller has one of these sizes.
+
+    One more than can differ is enough for a part in common. Some more make up for parts
+    without shingles, which are in common too often to be listed.
+    """
+    m, most = part_count(level, percent), sizes * (100 - percent) // percent
+    empty = np.exp(-sizes / m)
+    wanted = (most + 1) / (1 - empty) + 4 * np.sqrt((most + 1) * empty)
+    return np.clip(np.ceil(wanted).astype(np.int64), most + 1, m)
+
+
 def light_limit(percent: int) -> int:
     """Largest smaller size for which listing subsets costs less than dealing parts and comparing whole sets."""
     size = 1
@@ -100,18 +112,20 @@ def list_keys(found: np.ndarray, percent: int, most: int) -> np.ndarray:
             keys.append(mix((total - np.array(left_out, np.uint64)) ^ _tag(a, b)))
     top = n.bit_length() - 1
     for level in (top - 1, top) if n > most else ():
-        largest = (2 << level) - 1
-        if largest <= most or largest * 100 < n * percent:
+        smaller = np.arange(max(-(-n * percent // 100), 1 << level, most + 1), min(n, (2 << level) - 1) + 1)
+        if not len(smaller):
             continue
-        m = part_count(level, percent)
-        part = (found >> np.uint64(8)) % np.uint64(m)
+        m, listed = part_count(level, percent), listed_parts(smaller, level, percent)
+        part = ((found >> np.uint64(8)) % np.uint64(m)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        starts = np.flatnonzero(np.diff(part[order], prepend=np.uint64(m)))
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
         filled = part[order][starts]
         tags = mix(np.arange(m, dtype=np.uint64) ^ _tag(level))
-        keys.append(mix(np.add.reduceat(mixed[order], starts) ^ tags[filled]))
-        if len(filled) <= difference(n, percent):  # the only parts in common may be empty ones
-            keys.append(np.delete(tags, filled.astype(np.int64)))
+        keys.append((np.add.reduceat(mixed[order], starts) ^ tags[filled])[filled < listed.max()])
+        # If so few of the listed parts have shingles that all of them may differ, the others count as well.
+        few = np.searchsorted(filled, listed) <= smaller * (100 - percent) // percent
+        if few.any():
+            keys.append(np.delete(tags, filled)[: max(0, listed[few].max() - np.searchsorted(filled, listed[few].max()))])
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
@@ -254,16 +268,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id linked with it, over any steps)."""
     own = docs.select("doc_id", "text")
     sketches = saved(own.mapInArrow(_sketches(words, percent), SKETCHES), "sketches")
-    any_of = [F.any_value(c).alias(c) for c in ("n", "sketch", "keys")]
-    sets = saved(
-        sketches.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), *any_of), "shingle_sets"
-    )
-
-    entries = sets.select(F.explode("keys").alias("key"), "id")
-    shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    listed = tiles(entries.join(shared, "key"), "key", "members")
+    name = ["set_a", "set_b"]
+    sets = sketches.where("n > 0").groupBy(*name).agg(F.min("doc_id").alias("id"), F.any_value("sketch").alias("data"))
+    sets = saved(sets, "shingle_sets")
+    of_doc = saved(sketches.select("doc_id", "n", *name).join(sets.select(*name, "id"), name, "left"), "set_of_document")
+
+    entries = sketches.select(F.explode("keys").alias("key"), "doc_id")
+    shared = entries.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    listed = entries.join(shared, "key").join(of_doc.where("id is not null").select("doc_id", "id"), "doc_id")
+    listed = saved(listed.select("key", "id").distinct(), "lists")
+    counts = listed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    own_size = of_doc.where("doc_id = id").groupBy("id").agg(F.max("n").alias("n"))
     candidates = _compare_tiles(
-        listed.join(sets.select("id", "n", F.col("sketch").alias("data")), "id"), _by_sketch(percent)
+        tiles(listed.join(counts, "key"), "key", "members").join(sets.select("id", "data").join(own_size, "id"), "id"),
+        _by_sketch(percent),
     )
     groups = saved(connected_components(candidates), "candidates")
 
@@ -272,14 +290,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     texts = own.join(groups.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
     contents = texts.mapInArrow(_contents(words), "id bigint, n bigint, data binary")
     linked = connected_components(_compare_tiles(placed.join(contents, "id"), _by_shingles(percent)))
-
-    smallest = sets.join(linked, "id", "left").select(
-        F.col("set_a"), F.col("set_b"), F.coalesce("component", "id").alias("component")
-    )
-    return (
-        sketches.select("doc_id", "n", "set_a", "set_b")
-        .join(smallest, ["set_a", "set_b"], "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return of_doc.join(linked, "id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id")
     )
 
 
