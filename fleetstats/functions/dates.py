@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a valid reading time: yyyy-MM-ddTHH:mm:ss plus a 1-6 digit fraction.
-READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
+READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
 
 # Day formats of the reports: day-month-year (the published report) and ISO.
 DAY_MONTH_YEAR = "dd-MM-yyyy"

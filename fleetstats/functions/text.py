@@ -11,15 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"
 # An optionally signed integer literal.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def is_blank(text: Column) -> Column:
-    """True when the text is NULL, empty or only white space."""
-    return text.isNull() | (F.trim(text) == "")
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -29,11 +25,11 @@ def empty_to_null(text: Column) -> Column:
 
 def parse_int_text(text: Column) -> Column:
     """Trimmed integer literal to int; anything else, or an int overflow, is NULL."""
-    t = F.trim(text)
+    t = F.trim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
 def parse_decimal_text(text: Column) -> Column:
     """Trimmed decimal number to double; NaN and unparsable text are NULL."""
-    t = F.trim(text)
+    t = F.trim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))

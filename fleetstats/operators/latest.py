@@ -8,10 +8,9 @@ serials are one disk) moves one row per partition. (Streaming jobs, which
 cannot use row windows, take the same reading with a ``min`` aggregate over
 ``newest_first_key``.)
 
-``number_observations`` needs every row's position. A window partitioned by
-disk would put a hot disk's rows in one task, so the numbering is computed
-as a running row count over a range partitioning on (disk, order key); see
-``fleetstats.operators.ordered``.
+``number_observations`` needs every row's position. A real disk has about one
+reading a day, but all readings without a serial count as one disk; its rows
+are numbered in pieces by day, flag and hours, see ``fleetstats.operators.ordered``.
 """
 
 from __future__ import annotations
@@ -31,9 +30,14 @@ def latest_observation(obs: DataFrame, key: str = DISK) -> DataFrame:
     return obs.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def number_observations(obs: DataFrame, partitions: int | None = None) -> DataFrame:
+# Width in hours of the pieces in which readings without a serial are numbered.
+HOURS_BAND = 1000
+
+
+def number_observations(obs: DataFrame) -> DataFrame:
     """Every reading with ``rank``: its 1-based position among its disk's readings, newest first."""
     key = newest_first_key()
     order = [key.getField(f"k{i}") for i in range(10)]
-    numbered = running_total(obs, [DISK], order, partitions=partitions)
+    pieces = [*order[:5], F.floor(order[5] / HOURS_BAND)]
+    numbered = running_total(obs, [DISK], order, bands=[F.when(F.col(DISK).isNull(), c) for c in pieces])
     return numbered.select(*obs.columns, F.col(RUNNING).cast("int").alias("rank"))

@@ -1,78 +1,21 @@
-"""Running totals within a key along an order, without funnelling a key into one task.
+"""Running totals within a key along an order, without funnelling a large key into one task.
 
 A window ``sum(w) OVER (PARTITION BY key ORDER BY ...)`` sends every row of a
-key to one task; when one key holds a third of the rows, that task does a
-third of the work. Here the rows are range-partitioned on (key, order)
-instead. Spark samples the sort keys and splits a large key over several
-partitions. Each partition accumulates in order (Arrow batches, pandas
-``cumsum``), and a key that continues from earlier partitions adds their
-totals. Those continuing pieces number at most two per partition - a
-partition's first and last key - so that small table is broadcast.
+key to one task. Callers therefore name *bands*: ascending functions of the
+order, such as the day or a range of hours, that cut a large key into pieces.
+Each piece accumulates on its own, and pieces behind others add the totals
+before them. Pieces are told apart by values of the data alone, so the result
+doesn't depend on how Spark places or repeats its work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 RUNNING = "_running"
-# Upper bound on the partitions of one range exchange.
-MAX_RANGE_PARTITIONS = 200_000
-
-
-def _accumulate(keys: Sequence[str], columns: list[str], weight: str | None):
-    """Per sorted partition: inclusive running total of ``weight`` (or row count) per key."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key, carry_total = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            changed = pd.Series(False, index=pdf.index)
-            parts = []
-            for k in keys:
-                # NULL is a key value of its own: compare (is NULL, value) pairs.
-                missing = pdf[k].isna()
-                filled = pdf[k].where(~missing, 0)
-                changed |= (filled != filled.shift()) | (missing != missing.shift())
-                parts.append((missing, filled))
-            changed.iloc[0] = True
-            groups = changed.cumsum()
-            w = pd.Series(1, index=pdf.index, dtype="int64") if weight is None else pdf[weight].astype("int64")
-            total = w.groupby(groups).cumsum()
-            first = tuple((bool(m.iloc[0]), f.iloc[0]) for m, f in parts)
-            if carry_total and first == carry_key:
-                total = total + (groups == groups.iloc[0]) * carry_total
-            out = pdf[columns].copy()
-            out[RUNNING] = total.astype("int64").to_numpy()
-            carry_key = tuple((bool(m.iloc[-1]), f.iloc[-1]) for m, f in parts)
-            carry_total = int(out[RUNNING].iloc[-1])
-            yield out
-
-    return run
-
-
-def range_partitions(df: DataFrame) -> int:
-    """Partitions for a range exchange over ``df``: its estimated size over the advisory partition size.
-
-    Adaptive execution cannot resize an exchange with an explicit partition
-    count, so the count is taken from the optimizer's size estimate (no job is
-    run), never below ``spark.sql.shuffle.partitions``; an unknown estimate
-    uses that floor.
-    """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    target = int(as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")))
-    unknown = int(as_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", f"{2**63 - 1}b")))
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate >= unknown:
-        return floor
-    return max(floor, min(-(-estimate // max(target, 1)), MAX_RANGE_PARTITIONS))
 
 
 def running_total(
@@ -80,46 +23,36 @@ def running_total(
     keys: Sequence[str],
     order: Sequence[Column],
     weight: str | None = None,
-    partitions: int | None = None,
+    bands: Sequence[Column] = (),
 ) -> DataFrame:
     """``df`` plus ``_running``: the inclusive running total of ``weight`` (default: rows) per key.
 
     ``order`` lists ascending sort expressions; rows equal on keys and order
-    take consecutive positions in any order.
+    take consecutive positions in any order. ``bands`` must ascend with the
+    order. Keys in several bands should be few, or have few bands: their
+    pieces' offsets are broadcast.
     """
-    n = partitions or range_partitions(df)
+    amount = F.lit(1) if weight is None else F.col(weight)
     order_names = [f"_o{i}" for i in range(len(order))]
-    keyed = df.select("*", *[c.alias(nm) for c, nm in zip(order, order_names)])
-    sort_cols = [*keys, *order_names]
-    ranged = (
-        keyed.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    columns = [*df.columns, "_pid"]
-    schema = T.StructType([ranged.schema[c] for c in columns] + [T.StructField(RUNNING, T.LongType())])
-    local = ranged.select(*columns).mapInPandas(_accumulate(keys, columns, weight), schema)
-
-    by_key = Window.partitionBy(*keys)
-    # Piece totals are read off the accumulated rows: both branches then share one range
-    # exchange (Spark reuses it), where a pruned second branch would shuffle again.
-    pieces = local.groupBy("_pid", *keys).agg(F.max(RUNNING).alias("_piece"))
-    spanning = (
-        pieces.withColumn("_parts", F.count(F.lit(1)).over(by_key))
-        .filter(F.col("_parts") > 1)
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_piece").over(by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select(F.col("_pid").alias("_span_pid"), *[F.col(k).alias(f"_span_{k}") for k in keys], "_offset")
-    )
-    cond = F.col("_pid") == F.col("_span_pid")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_span_{k}"))
-    joined = local.join(F.broadcast(spanning), cond, "left")
-    return joined.select(
-        *df.columns, (F.col(RUNNING) + F.coalesce(F.col("_offset"), F.lit(0))).alias(RUNNING)
+    band_names = [f"_b{i}" for i in range(len(bands))]
+    named = zip([*order, *bands], [*order_names, *band_names], strict=True)
+    tagged = df.select("*", *[c.alias(name) for c, name in named])
+    so_far = Window.partitionBy(*keys, *band_names).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn(RUNNING, F.sum(amount).over(so_far).cast("long"))
+    if not bands:
+        return local.select(*df.columns, RUNNING)
+
+    earlier = Window.partitionBy(*keys).orderBy(*band_names).rowsBetween(Window.unboundedPreceding, -1)
+    match = [*keys, *band_names]
+    offsets = (
+        tagged.groupBy(*match)
+        .agg(F.sum(amount).alias("_total"))
+        .withColumn("_offset", F.sum("_total").over(earlier))
+        .where("_offset > 0")
+        .select(*[F.col(k).alias(f"_at_{k}") for k in match], "_offset")
     )
+    same = F.lit(True)
+    for k in match:
+        same = same & F.col(k).eqNullSafe(F.col(f"_at_{k}"))
+    total = F.col(RUNNING) + F.coalesce(F.col("_offset"), F.lit(0))
+    return local.join(F.broadcast(offsets), same, "left").select(*df.columns, total.cast("long").alias(RUNNING))

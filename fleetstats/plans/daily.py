@@ -57,6 +57,17 @@ def daily_vault_failures(
     return report.orderBy(first, F.col("vault_id").asc_nulls_last()).select("date", "vault_id", "failure_count")
 
 
+def sort_by_day_text(obs: DataFrame) -> DataFrame:
+    """The daily vault failure report in the order of its day text, with each row's position from 1.
+
+    The report has a few rows per day and vault with several failures, so one task can number it.
+    """
+    in_order = Window.orderBy("date", F.col("vault_id").asc_nulls_first())
+    return daily_vault_failures(obs).select(
+        F.row_number().over(in_order).cast("long").alias("position"), "date", "vault_id", "failure_count"
+    )
+
+
 def daily_vault_failures_iso(obs: DataFrame) -> DataFrame:
     """The daily vault failure report with ISO day text."""
     return daily_vault_failures(obs, day_format=ISO_DAY)
@@ -135,15 +146,22 @@ def daily_fleet_census(obs: DataFrame) -> DataFrame:
 
 
 def _poisson_upper_tail(k: Column, lam: Column) -> Column:
-    """P(X >= k) for X ~ Poisson(lam), k >= 1: one minus the terms below k, summed in log space."""
+    """P(X >= k) for X ~ Poisson(lam), k >= 1.
+
+    The terms from k on are added up themselves: as one minus the terms below, a small
+    probability would drown in rounding. Past the mean, ten standard deviations suffice.
+    """
+    log_factorial = F.aggregate(F.sequence(F.lit(1).cast("long"), k), F.lit(0.0), lambda acc, i: acc + F.ln(i))
+    first = F.exp(-lam + k * F.ln(lam) - log_factorial)
+    terms = F.greatest(lam - k, F.lit(0.0)) + 10 * F.sqrt(lam) + 50
+    start = F.struct(first.alias("term"), first.alias("total"))
 
     def step(acc: Column, i: Column) -> Column:
-        term = F.exp(-lam + i * F.ln(lam) - acc["log_fact"])
-        return F.struct((acc["below"] + term).alias("below"), (acc["log_fact"] + F.ln(i + 1)).alias("log_fact"))
+        term = acc["term"] * lam / (k + i)
+        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
-    start = F.struct(F.lit(0.0).alias("below"), F.lit(0.0).alias("log_fact"))
-    below = F.aggregate(F.sequence(F.lit(0).cast("long"), k - 1), start, step, lambda acc: acc["below"])
-    return F.greatest(F.lit(0.0), F.lit(1.0) - below)
+    steps = F.sequence(F.lit(1).cast("long"), F.ceil(terms).cast("long"))
+    return F.least(F.lit(1.0), F.aggregate(steps, start, step, lambda acc: acc["total"]))
 
 
 def vault_day_failure_clusters(obs: DataFrame, max_p_value: float = 0.001, min_failures: int = 2) -> DataFrame:
@@ -243,3 +261,7 @@ def vault_day_failure_clusters_report(spark: SparkSession, data_dir: str) -> Dat
 def normalize_observations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical observation rows of the curated history."""
     return observations(spark, data_dir)
+
+
+def sort_by_day_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sort_by_day_text(observations(spark, data_dir))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats import schema
-from fleetstats.functions.lists import join_models
+from fleetstats.functions.lists import join_models, render_model_list
 from fleetstats.operators.failures import count_failures, failure_rows
 from fleetstats.plans.common import load_sql, publish_csv, sql_over_view
 from fleetstats.session import table_path
@@ -110,6 +110,11 @@ def top_vault_models_lookup(obs: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def top_vault_models_text(obs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` vaults with most failure rows, with their failed models as one readable text."""
+    return top_vault_models_lookup(obs, k).withColumn("models", render_model_list(F.col("models")))
+
+
 def top_models_per_vault(obs: DataFrame, k: int = 3) -> DataFrame:
     """Per vault, the ``k`` models with most failure rows, ranked 1..k.
 
@@ -275,3 +280,7 @@ def daily_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault_failure_rate(observations(spark, data_dir))
+
+
+def render_model_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_vault_models_text(observations(spark, data_dir))

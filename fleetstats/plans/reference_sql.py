@@ -549,6 +549,15 @@ SELECT vault_id, failure_count, models
 FROM vault_failures ORDER BY failure_count DESC, vault_id ASC NULLS LAST LIMIT 10
 """
 
+RENDER_MODEL_LIST = f"""
+SELECT vault_id, failure_count, array_to_string(models, ', ') AS models FROM ({TOP_VAULT_MODELS_LOOKUP})
+"""
+
+SORT_BY_DAY_TEXT = f"""
+SELECT row_number() OVER (ORDER BY date, vault_id NULLS FIRST) AS position, date, vault_id, failure_count
+FROM ({DAILY_VAULT_FAILURES})
+"""
+
 WRITE_CSV_NEW = DAILY_VAULT_FAILURES_ISO
 
 WRITE_WIDE_COLUMN = f"""
@@ -612,6 +621,8 @@ REFERENCE_SQL = {
     "top_vaults": TOP_VAULTS,
     "top_vaults_sql": TOP_VAULTS,
     "top_vault_models_lookup": TOP_VAULT_MODELS_LOOKUP,
+    "render_model_list": RENDER_MODEL_LIST,
+    "sort_by_day_text": SORT_BY_DAY_TEXT,
     "failures_by_vault": FAILURES_BY_VAULT,
     "distinct_models_by_vault": DISTINCT_MODELS_BY_VAULT,
 }

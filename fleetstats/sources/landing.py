@@ -89,7 +89,7 @@ def relative_drop_file(root: str) -> Column:
     """The current file's path relative to the folder ``root`` (scheme and host ignored)."""
     prefix = _strip_scheme(root) + "/"
     path = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
 def read_drive_log(spark: SparkSession, path: str) -> DataFrame:

@@ -26,10 +26,10 @@ def _skewed_rows(n=3000, seed=7):
     return rows
 
 
-def test_running_total_matches_brute_force_over_many_partitions(spark):
+def test_running_total_matches_brute_force_over_many_bands(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "k string, v int, w int")
-    got = running_total(df, ["k"], [F.col("v")], weight="w", partitions=7).collect()
+    got = running_total(df, ["k"], [F.col("v")], weight="w", bands=[F.floor(F.col("v") / 7)]).collect()
     # Rows tied on (k, v) may take any order among themselves; the total after the last of them is fixed.
     last_total = {}
     for r in got:
@@ -54,7 +54,7 @@ def test_number_observations_ranks_each_disk_1_to_n(spark):
         day = 1 + (i * 7) % 28
         rows.append((f"2023-04-{day:02d}T00:00:00.000000", serial, "M", i % 2, 1000, float(i)))
     obs = normalize_observations(wrapped(spark, rows))
-    numbered = number_observations(obs, partitions=5)
+    numbered = number_observations(obs)
     ranks = {}
     for r in numbered.collect():
         ranks.setdefault(r.serial_number, []).append(r["rank"])

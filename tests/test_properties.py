@@ -16,11 +16,11 @@ keys = st.sampled_from([None, "", "a", "b", "hot"])
 
 @settings(max_examples=8, deadline=None)
 @given(rows=st.lists(st.tuples(keys, st.integers(0, 6), st.integers(1, 3)), min_size=1, max_size=80),
-       parts=st.integers(1, 6))
-def test_running_total_final_totals(spark, rows, parts):
+       width=st.integers(1, 6))
+def test_running_total_final_totals(spark, rows, width):
     df = spark.createDataFrame(rows, "k string, v int, w int")
     got = {}
-    for r in running_total(df, ["k"], [F.col("v")], weight="w", partitions=parts).collect():
+    for r in running_total(df, ["k"], [F.col("v")], weight="w", bands=[F.floor(F.col("v") / width)]).collect():
         got[r.k] = max(got.get(r.k, 0), r[RUNNING])
     expected = {}
     for k, _, w in rows:
