@@ -23,10 +23,10 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse_int_text(text: Column) -> Column:
-    """Trimmed integer literal to int; anything else, or an int overflow, is NULL."""
+def parse_int_text(text: Column, kind: str = "int") -> Column:
+    """Trimmed integer literal to an integer type; anything else, or an overflow, is NULL."""
     t = F.trim(text, F.lit(WHITE_SPACE))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(kind))
 
 
 def parse_decimal_text(text: Column) -> Column:
