@@ -11,6 +11,8 @@ through the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -135,19 +137,26 @@ def publish_documents(
     spark: SparkSession,
     routes: list[Row],
     results_root: str,
-    store_root: str,
-    mode: str | None = None,
+    store_root: str | None,
     fmt: str = "json",
+    options: dict[str, str] | None = None,
+    run: str | None = None,
 ) -> dict[int, int]:
-    """Append one document per result row for every document route; returns rows sent per route."""
+    """Append one document per result row for every document route; returns rows sent per route.
+
+    Without ``store_root``, ``fmt`` names a connector and ``options`` its connection. Publishing
+    again under the same ``run`` replaces that run's documents instead of adding to them.
+    """
     sent = {}
     for route in routes:
         if route["store"] != "documents":
             continue
+        if route["write_mode"] != "append":
+            raise ValueError(f"route {route['route_id']}: documents can only be appended, not {route['write_mode']!r}")
         result = read_route_result(spark, route, results_root)
         write_documents(
-            result, route["target_database"], route["target_collection"], store_root,
-            mode=mode or ("append" if route["write_mode"] == "append" else "overwrite"), fmt=fmt,
+            result, route["target_database"], route["target_collection"], store_root, fmt, options,
+            delivery=run and f"{run}-{route['route_id']}",
         )
         sent[route["route_id"]] = result.count()
     return sent
@@ -218,6 +227,7 @@ def fleet_report_run(
     routes_path: str,
     run_root: str,
     document_format: str = "json",
+    document_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Landing files to published results in one session.
 
@@ -226,7 +236,9 @@ def fleet_report_run(
     report's result folder over the merged history, exports it, and appends
     documents or upserts wide-column rows. A route's delivery is recorded
     after it succeeds, so a rerun after a stop resumes with the routes not
-    yet delivered. Returns one row per enabled route.
+    yet delivered; documents of a delivery that was stopped before its record
+    are replaced, not doubled. With ``document_options`` the documents go
+    through the connector ``document_format``. Returns one row per enabled route.
     """
     curated_landing = f"{run_root}/landing_curated"
     history_root = f"{run_root}/history"
@@ -247,22 +259,20 @@ def fleet_report_run(
         marker = _delivery_path(run_root, route["route_id"])
         if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
+        result = write_result_folder(spark, merged, route, results_root)
+        result_rows = result.count()
+        if route["export_folder"] is not None:
+            export_results(spark, [route], results_root, export_root)
+        delivered = 0
         if route["store"] == "wide_column":
-            report = _report(route["result_name"], route["form"])(spark, merged)
-            result_rows = report.count()
-            rows = wide_column_rows(report)
+            rows = wide_column_rows(result)
             upsert_wide_column(rows, store_root, route["target_database"], route["target_collection"])
             delivered = rows.filter(F.col("row_key").isNotNull()).count()
-        else:
-            result = write_result_folder(spark, merged, route, results_root)
-            result_rows = result.count()
-            if route["export_folder"] is not None:
-                export_results(spark, [route], results_root, export_root)
-            delivered = 0
-            if route["store"] == "documents":
-                delivered = publish_documents(spark, [route], results_root, store_root, fmt=document_format)[
-                    route["route_id"]
-                ]
+        elif route["store"] == "documents":
+            target = None if document_options is not None else store_root
+            run = hashlib.sha256(run_root.encode()).hexdigest()[:16]
+            sent = publish_documents(spark, [route], results_root, target, document_format, document_options, run)
+            delivered = sent[route["route_id"]]
         spark.createDataFrame(
             [(route["route_id"], route["result_name"], route["form"], result_rows, delivered)],
             "route_id bigint, result_name string, form string, result_rows bigint, delivered bigint",
