@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetstats.functions.dates import parse_reading_time, reading_day
 from fleetstats.functions.ordering import newest_first_key
 from fleetstats.functions.text import WHITE_SPACE, empty_to_null, parse_int_text
+from fleetstats.operators.latest import latest_observation
 from fleetstats.plans.landing import merge_drops_into_history, typed_landing
 from fleetstats.session import table_path
 from fleetstats.sources.curated import observations
@@ -23,6 +24,13 @@ BAD_SECTOR_COUNTERS = {
     "uncorrectable": "s187_reported_uncorrectable_errors",
     "pending": "s197_current_pending_sector",
 }
+# Counters whose next-day failure risk is measured.
+FAILURE_SIGNS = [
+    "s5_reallocated_sector_count",
+    "s187_reported_uncorrectable_errors",
+    "s188_command_timeout",
+    "s197_current_pending_sector",
+]
 PLACE = ["datacenter", "cluster_id", "vault_id"]
 
 
@@ -109,6 +117,74 @@ def fleet_capacity_rollup(lines: DataFrame) -> DataFrame:
     return totals.select(level.alias("level"), *PLACE, "disks", "failed_disks", "capacity_bytes")
 
 
+def smart_failure_signs(lines: DataFrame) -> DataFrame:
+    """Per error counter: how much likelier a working disk fails the next day when the counter is above zero."""
+    typed = lines.select(
+        _disk().alias("disk"),
+        reading_day(parse_reading_time(F.col("date"))).alias("day"),
+        (parse_int_text(F.col("failure")) == 1).alias("failed"),
+        *[parse_int_text(F.col(c), "decimal(38,0)").alias(c) for c in FAILURE_SIGNS],
+    ).where("disk is not null and day is not null")
+    days = typed.groupBy("disk", "day").agg(
+        F.coalesce(F.max("failed"), F.lit(False)).alias("failed"), *[F.max(c).alias(c) for c in FAILURE_SIGNS]
+    )
+    following = F.lead(F.struct("day", "failed")).over(Window.partitionBy("disk").orderBy("day"))
+    watched = days.withColumn("next", following).where(~F.col("failed") & (F.datediff("next.day", "day") == 1))
+    signs = F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in FAILURE_SIGNS]))
+    count = lambda on: F.count(F.when(on, 1))
+    raised, fails = F.col("value") > 0, F.col("fails")
+    counts = (
+        watched.select(signs.alias("s"), F.col("next.failed").alias("fails"))
+        .select("s.counter", "s.value", "fails")
+        .groupBy("counter")
+        .agg(
+            count(raised).alias("raised_days"),
+            count(raised & fails).alias("raised_failures"),
+            count(~raised).alias("clear_days"),
+            count(~raised & fails).alias("clear_failures"),
+        )
+    )
+    share = lambda kind: F.try_divide(F.col(f"{kind}_failures"), F.col(f"{kind}_days"))
+    return counts.withColumn("relative_risk", F.try_divide(share("raised"), share("clear")))
+
+
+def _poisson_quantile(mean: Column, probability: float) -> Column:
+    """Smallest k with P(X <= k) >= probability for X ~ Poisson(mean); 0 for mean 0."""
+    start = F.struct((-mean).alias("log_term"), F.exp(-mean).alias("below"), (F.exp(-mean) < probability).cast("long").alias("k"))
+
+    def step(acc: Column, i: Column) -> Column:
+        log_term = acc["log_term"] + F.ln(mean) - F.ln(i)
+        below = acc["below"] + F.exp(log_term)
+        return F.struct(
+            log_term.alias("log_term"), below.alias("below"), (acc["k"] + (below < probability).cast("long")).alias("k")
+        )
+
+    most = F.ceil(mean + 10 * F.sqrt(mean) + 10).cast("long")
+    found = F.aggregate(F.sequence(F.lit(1).cast("long"), most), start, step, lambda acc: acc["k"])
+    return F.when(mean > 0, found).otherwise(F.lit(0).cast("long"))
+
+
+def spare_disk_demand(obs: DataFrame, days: int = 30, probability: float = 0.95) -> DataFrame:
+    """Spare disks per model that cover the failures of the next ``days`` with the given probability."""
+    known = obs.where("serial_number is not null and date is not null").withColumn(
+        "kind", F.lower(F.trim("model", F.lit(WHITE_SPACE)))
+    )
+    rates = (
+        known.groupBy("kind", "serial_number", reading_day(F.col("date")).alias("day"))
+        .agg(F.coalesce(F.max((F.col("failure") == 1).cast("int")), F.lit(0)).alias("failed"))
+        .groupBy("kind")
+        .agg(F.count(F.lit(1)).alias("disk_days"), F.sum("failed").alias("failures"))
+    )
+    in_service = latest_observation(known).where("failure is null or failure <> 1")
+    disks = in_service.groupBy(F.col("kind").alias("model")).agg(F.count(F.lit(1)).alias("disks"))
+    expected = days * F.col("disks") * F.col("failures") / F.col("disk_days")
+    return (
+        disks.join(rates, F.col("model").eqNullSafe(F.col("kind")))
+        .select("model", "disks", expected.cast("double").alias("expected_failures"))
+        .withColumn("spares", _poisson_quantile(F.col("expected_failures"), probability))
+    )
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_drive_log(spark, table_path(data_dir, "drive_log_raw"))
 
@@ -128,3 +204,11 @@ def replacement_worklist_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fleet_capacity_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_capacity_rollup(_lines(spark, data_dir))
+
+
+def smart_failure_signs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smart_failure_signs(_lines(spark, data_dir))
+
+
+def spare_disk_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spare_disk_demand(observations(spark, data_dir))

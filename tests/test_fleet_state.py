@@ -83,3 +83,25 @@ def test_laws_on_the_tables(spark, sf001):
     assert merge_drops_into_history(history, typed).count() == history.count() - log[1] + log[0]
     sums = fleet.fleet_capacity_rollup_report(spark, sf001).groupBy("level").agg(F.sum("disks"), F.sum("failed_disks"), F.sum("capacity_bytes"))
     assert len({tuple(r)[1:] for r in sums.collect()}) == 1
+
+
+def test_failure_signs(spark):
+    counted = [("A", 1, 1, "0", "7", "3"), ("A", 2, 2, "1", "7", "3"), ("A", 3, 3, "1", "7", "3"), ("B", 1, 4, "0", "7", "2"),
+               ("B", 2, 5, "0", "7", "x"), ("B", 4, 6, "1", "7", "0"), ("C", 1, 7, "0", "7", "0"), ("C", 2, 8, "1", "7", "0"),
+               ("D", 1, 9, "0", "7", "-1"), ("D", 2, 10, "0", "7", "0")]
+    lines = _lines(spark, [(*r, "", "") for r in counted]).withColumn("s188_command_timeout", F.lit(""))
+    got = {r["counter"]: tuple(r)[1:] for r in fleet.smart_failure_signs(lines).collect()}
+    assert got["s5_reallocated_sector_count"] == (2, 1, 2, 1, 1.0)
+    assert got["s188_command_timeout"] == (0, 0, 0, 0, None)
+
+
+def test_spare_disks(spark):
+    rows = [(d, s, int(s == "F" and d == 3), 7) for d in (1, 2, 3) for s in "ABCDF"]
+    got = [tuple(r) for r in fleet.spare_disk_demand(_obs(spark, rows)).collect()]
+    assert got == [("m", 4, 8.0, 13)]  # P(X <= 12) = 0.936 and P(X <= 13) = 0.966 for mean 8
+
+
+def test_poisson_quantile_at_the_edges(spark):
+    means = [0.0, 0.01, 0.06, 1.0, 2000.0]
+    got = [spark.range(1).select(fleet._poisson_quantile(F.lit(m), 0.95)).first()[0] for m in means]
+    assert got == [0, 0, 1, 3, 2074]
