@@ -81,10 +81,13 @@ class FMIndex:
         first = self.before[symbols]
         return first + self.last.rank(symbols, low), first + self.last.rank(symbols, high)
 
-    def matching_statistics(self, words: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def matching_statistics(
+        self, words: np.ndarray, most: int, ends: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each end in a streamed sequence, how many words up to there occur in the index, `most` at the most.
 
-        Also returns the range of suffixes that the longest match starts.
+        Also returns the range of suffixes that the longest match starts. `ends` limits the
+        search to some places; the others get 0.
         """
         code = np.searchsorted(self.alphabet, words)
         known = self.alphabet[np.minimum(code, len(self.alphabet) - 1)] == words
@@ -92,7 +95,7 @@ class FMIndex:
         n = len(words)
         length = np.zeros(n, np.int64)
         low, high = np.zeros(n, np.int64), np.full(n, len(self.order), np.int64)
-        open_ = np.arange(n)
+        open_ = np.arange(n) if ends is None else ends
         for k in range(most):
             open_ = open_[open_ >= k]
             open_ = open_[symbols[open_ - k] > 0]

@@ -137,8 +137,8 @@ def repeated_words(doc_id: np.ndarray, start: np.ndarray, words: np.ndarray, len
     index = FMIndex(words, lengths)
     segment = np.repeat(np.arange(len(lengths)), lengths)
     offset = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    length, low, high = index.matching_statistics(words, WINDOW)
-    full = np.flatnonzero((length == WINDOW) & (offset >= WINDOW - 1))
+    length, low, high = index.matching_statistics(words, WINDOW, np.flatnonzero(offset >= WINDOW - 1))
+    full = np.flatnonzero(length == WINDOW)
 
     # The order of places in the corpus, by suffix; ends of segments come last.
     place = np.lexsort((start[segment] + offset, doc_id[segment]))
