@@ -22,10 +22,10 @@ from fleetstats import schema
 from fleetstats.functions.dates import ISO_DAY, reading_time_text
 from fleetstats.plans import daily, hours, rankings
 from fleetstats.plans.common import publish_csv
-from fleetstats.plans.landing import commit_history, merge_drops_into_history, read_history, typed_landing
+from fleetstats.plans.landing import merge_history_job, read_history, typed_landing
 from fleetstats.sinks.files import write_csv_new, write_csv_single
 from fleetstats.sinks.stores import read_documents, row_key, to_document, upsert_wide_column, write_documents
-from fleetstats.sinks.tables import path_exists, read_committed
+from fleetstats.sinks.tables import path_exists
 from fleetstats.sources.curated import normalize_observations, read_drive_days
 from fleetstats.sources.landing import read_landing_csv
 from fleetstats.sources.results import read_result_csv
@@ -231,7 +231,8 @@ def fleet_report_run(
 ) -> DataFrame:
     """Landing files to published results in one session.
 
-    Ingests the landing files into a curated landing table, merges it into
+    Landing files name each line's number (``line_no``) and arrival (``arrived_at``) beside
+    its fields. Ingests the landing files into a curated landing table, merges it into
     the history (committed once), then for each enabled route writes the
     report's result folder over the merged history, exports it, and appends
     documents or upserts wide-column rows. A route's delivery is recorded
@@ -242,15 +243,13 @@ def fleet_report_run(
     """
     curated_landing = f"{run_root}/landing_curated"
     history_root = f"{run_root}/history"
-    if read_committed(spark, history_root) is None:
-        lines = read_landing_csv(spark, landing_root).withColumn(
-            "arrived_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        ).withColumn("line_no", F.col("line_no").cast("long"))
+    if read_history(spark, history_root) is None:
+        lines = read_landing_csv(spark, landing_root).withColumns(
+            {"arrived_at": F.col("arrived_at").cast("timestamp_ntz"), "line_no": F.col("line_no").cast("long")}
+        )
         typed_landing(lines).write.mode("overwrite").parquet(curated_landing)
-        typed = spark.read.parquet(curated_landing)
-        history = normalize_observations(read_drive_days(spark, history_path))
-        commit_history(merge_drops_into_history(history, typed).drop("source"), history_root)
-    merged = read_history(spark, history_root)
+        merge_history_job(spark, history_path, spark.read.parquet(curated_landing), history_root)
+    merged = read_history(spark, history_root).drop("source")
 
     routes = read_routes(spark, routes_path)
     results_root, export_root = f"{run_root}/results", f"{run_root}/export"

@@ -118,3 +118,18 @@ def test_day_text_order_numbers_the_report(spark, sf001):
     got = sorted(map(tuple, sort_by_day_text(obs).collect()))
     expected = sorted(map(tuple, daily_vault_failures(obs).collect()), key=lambda r: (r[0], r[1] is not None, r[1]))
     assert got == [(k, *r) for k, r in enumerate(expected, 1)]
+
+
+def test_merge_writes_only_the_days_it_touches(spark, sf001):
+    root = work_folder(spark, "history")
+    line = spark.sql(
+        "select timestamp_ntz '2023-04-05 00:00:00' as date, 'new' as serial_number, 'M' as model, 0 as failure, 7 as vault_id,"
+        " 1d as s9_power_on_hours, timestamp_ntz '2023-05-31 06:00:00' as arrived_at, 'landing/f.csv' as drop_file, 2L as line_no"
+    )
+    history = os.path.join(sf001, "drive_days.parquet")
+    n = merge_history_job(spark, history, line, root).count()
+    assert n == spark.read.parquet(history).count() + 1
+    assert merge_history_job(spark, history, line.withColumn("failure", F.lit(1)), root).count() == n
+    days = lambda commit: [d for d in os.listdir(f"{root.removeprefix('file:')}/_commit={commit}") if d.startswith("day=")]
+    assert len(days(1)) > 50
+    assert days(2) == ["day=2023-04-05"]
