@@ -137,6 +137,7 @@ def model_key(model: Column) -> Column:
     """A model's text without case or surrounding white space: spellings of one model share it."""
     return F.lower(F.regexp_replace(model, _EDGE_SPACE, ""))
 
+
 def model_name_variants(stored: DataFrame) -> DataFrame:
     """Model spellings that differ only in case or surrounding white space."""
     spellings = (

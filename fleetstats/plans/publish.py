@@ -23,10 +23,18 @@ from fleetstats.functions.dates import ISO_DAY, reading_time_text
 from fleetstats.plans import daily, hours, rankings
 from fleetstats.plans.common import publish_csv
 from fleetstats.plans.landing import merge_history_job, read_history, typed_landing
+from fleetstats.sinks.dry_run import DryRun
 from fleetstats.sinks.files import write_csv_new, write_csv_single
-from fleetstats.sinks.stores import read_documents, row_key, to_document, upsert_wide_column, write_documents
+from fleetstats.sinks.stores import (
+    read_documents,
+    row_key,
+    send_wide_column,
+    to_document,
+    upsert_wide_column,
+    write_documents,
+)
 from fleetstats.sinks.tables import path_exists
-from fleetstats.sources.curated import normalize_observations, read_drive_days
+from fleetstats.sources.curated import normalize_observations, observations, read_drive_days
 from fleetstats.sources.landing import read_landing_csv
 from fleetstats.sources.results import read_result_csv
 from fleetstats.session import table_path, work_folder
@@ -198,6 +206,50 @@ def write_wide_column(spark: SparkSession, obs: DataFrame, routes: list[Row], st
     return table
 
 
+def publish_through_connectors(
+    spark: SparkSession, obs: DataFrame, routes: list[Row], connectors: Callable[[Row], tuple[str, dict[str, str]]]
+) -> None:
+    """Run each route's report over ``obs`` and hand it to the connector of the route's store.
+
+    ``connectors`` gives a route's connector format and connection options, for example
+    ``("mongodb", {"connection.uri": ...})``. Documents are appended and wide-column rows
+    upserted; any other write mode is an error, raised before anything is sent.
+    """
+    modes = {"documents": "append", "wide_column": "upsert"}
+    for route in routes:
+        if route["write_mode"] != modes.get(route["store"]):
+            raise ValueError(f"route {route['route_id']}: {route['store']} does not take write mode {route['write_mode']!r}")
+    for route in routes:
+        result = _report(route["result_name"], route["form"])(spark, obs)
+        fmt, options = connectors(route)
+        if route["store"] == "documents":
+            write_documents(result, route["target_database"], route["target_collection"], None, fmt, options)
+        else:
+            send_wide_column(wide_column_rows(result), route["target_database"], route["target_collection"], fmt, options)
+
+
+def publish_through_connectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the publication of ``data_dir``: per enabled route, the request that its connector receives."""
+    spark.dataSource.register(DryRun)
+    log = work_folder(spark, "requests")
+    routes_path = table_path(data_dir, "publish_routes")
+    publish_through_connectors(
+        spark, observations(spark, data_dir), read_routes(spark, routes_path),
+        lambda route: ("dry_run", {"log": f"{log}/route_id={route['route_id']}"}),
+    )
+    sent = spark.read.schema("options map<string,string>, records bigint, route_id bigint").json(log)
+    table = F.from_json(F.col("options")["catalog"], "table struct<namespace:string,name:string>")["table"]
+    documents = F.concat_ws(".", F.col("options")["database"], F.col("options")["collection"])
+    return sent.join(spark.read.parquet(routes_path), "route_id").select(
+        "route_id",
+        "store",
+        F.when(table.isNotNull(), F.concat_ws(":", table["namespace"], table["name"])).otherwise(documents).alias("target"),
+        "write_mode",
+        F.col("options")["newtable"].cast("int").alias("regions"),
+        "records",
+    )
+
+
 def write_csv_new_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the ISO daily report to a new folder (refusing an existing one) and read it back typed."""
     target = folder or work_folder(spark, "daily_vault_failures_iso")

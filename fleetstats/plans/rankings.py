@@ -136,14 +136,14 @@ def vault_model_mix(obs: DataFrame) -> DataFrame:
     # Distinct (vault, model, disk) triples: a partial hash aggregate, so repeated readings
     # of a disk collapse before the shuffle.
     triples = in_vault.select("vault_id", "model", "serial_number").distinct()
-    per_model = triples.filter(F.col("model").isNotNull()).groupBy("vault_id", "model").agg(
-        F.count("serial_number").alias("_disks")
-    )
+    # Unknown models rank last instead of being filtered out, so both uses of the triples share one shuffle.
+    known = F.when(F.col("model").isNotNull(), F.count("serial_number"))
+    per_model = triples.groupBy("vault_id", "model").agg(known.alias("_disks"))
     # One row per model of a vault: the window is bounded by the number of models.
     by_vault = Window.partitionBy("vault_id")
     ranked = per_model.withColumn(
-        "_rank", F.row_number().over(by_vault.orderBy(F.col("_disks").desc(), F.col("model")))
-    ).withColumn("models", F.count(F.lit(1)).over(by_vault))
+        "_rank", F.row_number().over(by_vault.orderBy(F.col("_disks").desc_nulls_last(), F.col("model")))
+    ).withColumn("models", F.count("model").over(by_vault))
     main = ranked.filter(F.col("_rank") == 1).select(
         F.col("vault_id").alias("_v"), "models", F.col("model").alias("main_model"), "_disks"
     )

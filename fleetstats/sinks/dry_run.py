@@ -1,0 +1,47 @@
+"""A connector without a store: it counts the rows of each write and notes where they would go.
+
+Register it with ``spark.dataSource.register(DryRun)`` and publish with the format
+``dry_run`` to check addresses and row counts before the first live publication.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyarrow import RecordBatch, fs
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+
+
+@dataclass
+class Received(WriterCommitMessage):
+    rows: int
+
+
+class DryRun(DataSource):
+    """Writes one JSON line per request into the folder of the option ``log``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "dry_run"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        return DryRunWriter(dict(self.options))
+
+
+class DryRunWriter(DataSourceArrowWriter):
+    def __init__(self, options: dict[str, str]) -> None:
+        self.options = options
+
+    def write(self, iterator: Iterator[RecordBatch]) -> Received:
+        return Received(sum(batch.num_rows for batch in iterator))
+
+    def commit(self, messages: list[Received | None]) -> None:
+        request = {"options": self.options, "records": sum(m.rows for m in messages if m)}
+        log = self.options["log"]
+        store, folder = fs.FileSystem.from_uri(log if ":" in log else f"file://{log}")
+        store.create_dir(folder)
+        with store.open_output_stream(f"{folder}/{uuid.uuid4().hex}.json") as out:
+            out.write(json.dumps(request).encode())

@@ -130,19 +130,20 @@ def csv_fields(line: Column) -> Column:
     return F.transform(fields, lambda f: F.when(f.rlike(r'(?s)^".*"\z'), inner(f)).otherwise(f))
 
 
-def lines_by_name(files: DataFrame, columns: list[str]) -> DataFrame:
+def lines_by_name(files: DataFrame, columns: list[str], distinct: bool = False) -> DataFrame:
     """CSV lines of whole files (``drop_file``, ``value``), with ``columns`` found by each file's own header.
 
     Works on streams, where files with further columns turn up while the stream runs. A file is
     one row, so it has to fit into a task; a landing file holds one vault's day. A file without
-    one of the ``columns`` is an error.
+    one of the ``columns`` is an error. ``distinct`` keeps one of the lines that a file repeats.
     """
     header = csv_fields(F.get("lines", F.lit(0)))
     places = F.transform(F.array(*map(F.lit, columns)), lambda name: F.array_position(header, name).cast("int"))
     complete = (F.size("lines") < 2) | ~F.array_contains("places", 0)
     problem = F.concat(F.lit(f"a field of {columns} is missing in "), "drop_file")
+    lines = F.split("value", r"\r\n?|\n")
     return (
-        files.select("drop_file", F.split("value", r"\r\n?|\n").alias("lines"))
+        files.select("drop_file", (F.array_distinct(lines) if distinct else lines).alias("lines"))
         .withColumn("places", places)
         .withColumn("places", F.when(complete, F.col("places")).otherwise(F.raise_error(problem)))
         .select("drop_file", "places", F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))

@@ -133,3 +133,11 @@ def test_merge_writes_only_the_days_it_touches(spark, sf001):
     days = lambda commit: [d for d in os.listdir(f"{root.removeprefix('file:')}/_commit={commit}") if d.startswith("day=")]
     assert len(days(1)) > 50
     assert days(2) == ["day=2023-04-05"]
+
+
+def test_bucket_count_stays_with_its_table(spark):
+    table = work_folder(spark, "buckets")
+    for step, buckets in enumerate((3, 50)):
+        upsert_bucketed(spark.range(200).selectExpr("id", f"{step} as v"), table, ["id"], buckets, work_folder(spark, "stage"))
+    assert read_bucketed(spark, table).agg(F.count("*"), F.sum("v")).first() == (200, 200)
+    assert len([f for f in os.listdir(table.removeprefix("file:")) if f.startswith("_bucket=")]) == 3
