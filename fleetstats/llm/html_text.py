@@ -44,11 +44,28 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote figcaption td th
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 FURNITURE_TAGS = frozenset("nav header footer aside form button select option dialog svg head menu template canvas object".split())
-FURNITURE_WORDS = frozenset(
+#: Class names, ids and roles of page furniture. Only whole names count: `has-sidebar` or `comments-open` describe
+#: a layout or a post, and the text is inside.
+FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer header menu modal nav navbar navigation newsletter notice notification popup promo related "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "copyright disqus footer header menu modal nav navbar navigation newsletter notice notification popup promo "
+    "related share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad google-ad "
+    "breadcrumb-list breadcrumb-trail comment-form comment-list comment-respond comment-section comments-area "
+    "comments-list comments-section comments-wrapper consent-banner cookie-banner cookie-bar cookie-consent "
+    "cookie-notice cookie-popup disqus-thread footer-menu footer-nav footer-widgets global-footer global-header "
+    "header-menu main-footer main-menu main-nav main-navigation main-sidebar mobile-menu mobile-nav nav-bar nav-links "
+    "nav-menu newsletter-box newsletter-form newsletter-signup page-footer page-navigation page-sidebar "
+    "post-navigation posts-navigation primary-menu primary-nav primary-navigation primary-sidebar promo-banner "
+    "promo-box related-articles related-content related-links related-news related-posts related-stories "
+    "secondary-menu secondary-nav secondary-navigation secondary-sidebar share-bar share-box share-buttons "
+    "share-links sharing-buttons side-bar side-menu side-nav sidebar-menu sidebar-nav sidebar-primary "
+    "sidebar-secondary sidebar-widget sidebar-widgets site-footer site-header site-menu site-nav site-navigation "
+    "site-sidebar social-icons social-links social-media social-share sponsored-content sponsored-links "
+    "subscribe-box subscribe-form top-menu top-nav widget-area".split()
 )
+#: Elements that hold the page's text; their classes tell of the page, not of themselves.
+TEXT_TAGS = frozenset("html body main article".split())
 
 
 #: Hosts up to which their paths are broadcast (about 100 bytes each); beyond, Spark joins and splits large hosts.
@@ -62,8 +79,11 @@ def _attribute(pattern: re.Pattern, attributes: str) -> list[str]:
 def _is_furniture(tag: str, attributes: str) -> bool:
     if tag in FURNITURE_TAGS:
         return True
-    names = _attribute(CLASSES, attributes) if attributes else ()
-    return any(w in FURNITURE_WORDS for n in names for w in re.split(r"[^a-z]+", n.lower()))
+    if tag in TEXT_TAGS or not attributes:
+        return False
+    # Modifiers (--left), numbers and sizes (300x250) don't count.
+    names = (re.sub(r"[^a-z]+(?:x\d+)?", "-", n.lower().partition("--")[0]) for n in _attribute(CLASSES, attributes))
+    return any(n.strip("-") in FURNITURE_NAMES for n in names)
 
 
 def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, str, int]]:

@@ -202,6 +202,20 @@ def test_main_text(spark):
     assert found == {k: f"Head {k} Some bold text & more Next <one>" for k in range(3)} | {3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class='no-widget'><body class='single no-sidebar menu'>{}</body></html>",
+        "<body><main id='comments-open' class='widget'><article class='post share'>{}</article></main></body>",
+        "<body><div class='content has-sidebar'><div class='layout--sidebar'>{}</div></div></body>",
+    ],
+)
+def test_layout_classes_do_not_hide_the_text(page):
+    furniture = "".join(f"<div {a}>Buy this now</div>" for a in ("id=comment-12", "class='ad-300x250'", "class='x site-footer'"))
+    html = page.format(f"<p>The text of the page.</p>{furniture}")
+    assert html_text.main_text(html, html_text.best_path(html)) == "The text of the page."
+
+
 def test_languages_of_held_out_and_mixed_texts():
     # Invented words with typical endings stand for two languages.
     draw = random.Random(3)
