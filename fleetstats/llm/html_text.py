@@ -1,10 +1,13 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
 Pages of one host share a template. Each page scores its containers by the running text
-in them and votes for the best one's path: tags and classes from the top, digits
-generalised. The host's winning path then says where the text is on all its pages, also
-on those where a long menu or a short article would mislead a look at the page alone.
-A page without the winning path falls back on its own best container.
+in them, takes the article around the best one as a whole, and votes for its path: tags
+and classes from the top, digits generalised. The host's winning path then says where the
+text is on all its pages, also on those where a long menu or a short article would mislead
+a look at the page alone. A page without the winning path falls back on its own article.
+
+A page that doesn't mark its article, by tag or by a usual class name, has all its running
+text outside page furniture taken for the article.
 
 Null and empty pages, and pages with nothing but page furniture, have an empty text.
 """
@@ -15,6 +18,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +71,10 @@ FURNITURE_NAMES = frozenset(
 )
 #: Elements that hold the page's text; their classes tell of the page, not of themselves.
 TEXT_TAGS = frozenset("html body main article".split())
+#: Elements, and class names, ids and roles of others, that mark an article.
+ARTICLE_TAGS = frozenset(("main", "article"))
+ARTICLE_NAMES = frozenset("article content entry hentry main main-content post story".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 #: Hosts up to which their paths are broadcast (about 100 bytes each); beyond, Spark joins and splits large hosts.
@@ -76,7 +85,28 @@ def _attribute(pattern: re.Pattern, attributes: str) -> list[str]:
     return [word for m in pattern.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").split()]
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+class Container(NamedTuple):
+    name: str  # tag and classes, digits generalised
+    number: int
+    article: bool
+
+
+class Block(NamedTuple):
+    path: tuple[Container, ...]
+    heading: str  # h1 to h6, or empty
+    text: str
+    weight: int  # characters of running text
+
+
+def _is_article(tag: str, attributes: str) -> bool:
+    return tag in ARTICLE_TAGS or (
+        tag not in TEXT_TAGS and any(n.lower() in ARTICLE_NAMES for n in _attribute(CLASSES, attributes))
+    )
+
+
+def _is_furniture(tag: str, attributes: str, path: list[Container]) -> bool:
+    if tag == "header" and any(c.article for c in path):  # the article's own, with its heading
+        return False
     if tag in FURNITURE_TAGS:
         return True
     if tag in TEXT_TAGS or not attributes:
@@ -86,17 +116,20 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     return any(n.strip("-") in FURNITURE_NAMES for n in names)
 
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, str, int]]:
-    """(path of the container, its number, text, characters in links) of each block outside page furniture."""
+def text_blocks(html: str) -> Iterator[Block]:
+    """The blocks of text outside page furniture."""
     stack: list[tuple[str, bool]] = []  # tag, furniture
-    path: list[tuple[str, int]] = []  # containers: generalised name, number
+    path: list[Container] = []
     text: list[str] = []
     hidden = links = linked = number = place = 0
 
     def block():
         words = " ".join("".join(text).split())
         text.clear()
-        return [(tuple(n for n, _ in path), path[-1][1] if path else 0, words, linked)] if words else []
+        if not words:
+            return []
+        within = next((t for t, _ in reversed(stack) if t not in INLINE), "")
+        return [Block(tuple(path), within if within in HEADINGS else "", words, max(0, len(words) - 2 * linked))]
 
     def close(k: int) -> None:
         """Drop the open elements from the k-th on."""
@@ -136,39 +169,55 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, str, int]]:
                         break
                     if stack[k][0] not in INLINE:
                         break
-            furniture = _is_furniture(tag, m[4])
+            furniture = _is_furniture(tag, m[4], path)
             stack.append((tag, furniture))
             hidden += furniture
             links += tag == "a"
             if tag not in LEAVES:
                 number += 1
                 classes = "".join(f".{c}" for c in _attribute(CLASS, m[4])) if m[4] else ""
-                path.append((re.sub(r"\d+", "#", f"{tag}{classes}"), number))
+                path.append(Container(re.sub(r"\d+", "#", f"{tag}{classes}"), number, _is_article(tag, m[4])))
     if not hidden and place < len(html):
         text.append(unescape(html[place:]))
     yield from block()
 
 
+def _joined(path: tuple[Container, ...]) -> str:
+    return "".join(f"{c.name}/" for c in path)
+
+
 def best_path(html: str | None) -> str | None:
-    """Path of the container with the most running text; paragraphs count half for the next container out."""
-    score: dict = defaultdict(float)
-    for path, number, text, linked in text_blocks(html or ""):
-        weight = max(0, len(text) - 2 * linked)
-        score[path, number] += weight
-        if len(path) > 1:
-            score[path[:-1], None] += weight / 2
-    if not score:
+    """Path of the article around the container with the most running text.
+
+    Paragraphs count half for the next container out. The article is the outermost marked one
+    that holds the page's titles: its highest headings, or without headings the text of all marked
+    articles. The path leads to the innermost container with all headings and running text of the article.
+    """
+    found = list(text_blocks(html or ""))
+    if not found:
         return None
-    return "/".join(max(score, key=lambda k: (score[k], -len(k[0])))[0])
+    blocks = [b for b in found if b.weight] or found
+    score: dict = defaultdict(float)
+    for b in blocks:
+        score[b.path] += b.weight
+        if b.path:
+            score[b.path[:-1]] += b.weight / 2
+    best = max(score, key=lambda p: (score[p], -len(p)))
+    highest = min((b.heading for b in blocks if b.heading), default=None)
+    titles = [b.path for b in blocks if (b.heading == highest if highest else any(c.article for c in b.path))]
+    article = next(
+        (best[:k] for k in range(1, len(best) + 1) if best[k - 1].article and all(t[:k] == best[:k] for t in titles)), ()
+    )
+    parts = [b for b in found if b.heading] + blocks  # a heading may be a link
+    return _joined(commonprefix([b.path for b in parts if b.path[: len(article)] == article]))
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """Text of the blocks at or below a path; of the page's own best container if it has no such path."""
-    blocks = [("/".join(p) + "/", text) for p, _, text, _ in text_blocks(html or "")]
-    found = [text for p, text in blocks if path is not None and p.startswith(f"{path}/")]
-    if not found and blocks:
-        own = best_path(html)
-        found = [text for p, text in blocks if p.startswith(f"{own}/")]
+    """Text of the blocks at or below a path; of the page's own article if it has no such path."""
+    blocks = [(_joined(b.path), b.text) for b in text_blocks(html or "")]
+    found = [text for p, text in blocks if path is not None and p.startswith(path)]
+    if not found and (own := best_path(html)) is not None:
+        found = [text for p, text in blocks if p.startswith(own)]
     return " ".join(found)
 
 

@@ -216,6 +216,29 @@ def test_layout_classes_do_not_hide_the_text(page):
     assert html_text.main_text(html, html_text.best_path(html)) == "The text of the page."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>Head</h1><p>Intro</p><div class='body'><p>{}</p></div><p>End</p></article>",
+        "<article><h2><a href='/1'>Head</a></h2><div class='body'>Intro<p>{}</p>End</div></article>",
+        "<article><header><h1>Head</h1></header><section class='a'>Intro</section><section class='b'>{}</section>End</article>",
+        "<main><h1>Head</h1><article><p>Intro</p><h2>{}</h2></article><article>End</article></main><div>Imprint</div>",
+        "<div class='post'><h1>Head</h1><div>Intro</div><div class='body'>{}</div>End</div><div>Imprint</div>",
+        "<h1>Head</h1><div>Intro</div><div class='body'>{}</div>End",
+    ],
+)
+def test_all_parts_of_an_article(page):
+    long = "The longest part of the article. " * 9 + "Its last words."
+    html = f"<body><nav>Menu</nav>{page.format(long)}<footer>Address</footer></body>"
+    for whole in (html, page.format(long)):
+        assert html_text.main_text(whole, html_text.best_path(whole)) == f"Head Intro {long} End"
+
+
+def test_an_article_that_is_one_link():
+    html = "<body><article><p><a href='/1'>Read it there</a></p></article></body>"
+    assert html_text.main_text(html, html_text.best_path(html)) == "Read it there"
+
+
 def test_languages_of_held_out_and_mixed_texts():
     # Invented words with typical endings stand for two languages.
     draw = random.Random(3)
