@@ -1,16 +1,17 @@
 """License scans: look canonical digests of texts up among known licences.
 
 Two copies of a licence rarely agree byte for byte. Before hashing, a text loses what
-may differ without changing its meaning: letter case, copyright lines, punctuation, line
-breaks and equivalent spellings. Equal digests then mean the same licence. The same
-lookup, line by line, finds one-line notices such as "Released under the MIT License."
-inside longer documents.
+may differ without changing its meaning: letter case, copyright lines, list numbers,
+punctuation, line breaks and equivalent spellings. Equal digests then mean the same
+licence. The same lookup, line by line, finds one-line notices such as "Released under the
+MIT License." inside longer documents.
 
 Null and empty texts have the digest of the empty text, which is no licence.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 from fleetstats.llm.common import table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)(?:[ \t]*(?:\(c\)|©|[0-9<\[]).*|[ \t]+by\b.*|)$"
+#: Copyright lines, and the numbers and letters of lists.
+VARYING_LINES = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright|\(c\)|©)(?:[ \t]*(?:\(c\)|©|[0-9<\[{]).*|[ \t]+by\b.*|)$"
+    r"|all rights reserved[^\p{L}\p{N}\n]*$)|^[^\p{L}\p{N}\n]*(?:[0-9]{1,2}|[a-z])[.)](?=[ \t])"
+)
 
 #: Word beginnings that licence copies spell in two ways, and the spelling kept.
 SPELLINGS = {
@@ -26,8 +31,10 @@ SPELLINGS = {
     "analogue": "analog",
     "authoris": "authoriz",
     "behaviour": "behavior",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "fulfil ": "fulfill ",
+    "https": "http",
     "initialis": "initializ",
     "judgement": "judgment",
     "labour": "labor",
@@ -44,6 +51,16 @@ SPELLINGS = {
     "whilst": "while",
 }
 
+#: Addresses of the Free Software Foundation in copies of its licences, by age.
+ADDRESS = re.compile(r"51 Franklin Street, Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA")
+OTHER_ADDRESSES = (
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+    "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "<https://fsf.org/>",
+)
+
 #: Names under which one-line notices mention a licence.
 NOTICE_NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"),
@@ -65,7 +82,7 @@ NOTICE_VERBS = ("licensed under ", "released under ", "distributed under ", "ava
 
 def canonical(text: Column) -> Column:
     """The text as it is hashed: lower-case words joined by one space."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, " ")
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), VARYING_LINES, " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {other}"), F.lit(f" {kept}"))
@@ -81,12 +98,27 @@ def _digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     return rows.groupBy(digest(F.col("text")).alias("known")).agg(F.min("license").alias("license"))
 
 
+def usual_forms(text: str) -> set[str]:
+    """A licence as its copies have it: with older addresses, without the title line, the advice on its use or the frame."""
+    forms = {text, text.replace("licenses/why-not-lgpl", "philosophy/why-not-lgpl"), *(ADDRESS.sub(a, text) for a in OTHER_ADDRESSES)}
+    for form in list(forms):
+        terms, end, _ = form.partition("END OF TERMS AND CONDITIONS")
+        forms |= {terms, terms + end}
+        framed = re.split(r"(?m)^={60,}$", form)  # title, introduction, licence, closing words
+        if len(framed) == 4:
+            forms.add(framed[2])
+    return forms | {form.partition("\n")[2] for form in forms}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(known digest, license) of the full texts in the folder `licenses`, with and without their title line."""
+    """(known digest, license) of the full texts in the folder `licenses`, in their usual forms.
+
+    A file is named after its licence; a further wording of the same licence has a suffix after `_`.
+    """
     texts = []
     for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
-        text = path.read_text(encoding="utf-8")
-        texts += [(path.stem, text), (path.stem, text.partition("\n")[2])]
+        forms = usual_forms(path.read_text(encoding="utf-8"))
+        texts += [(path.stem.partition("_")[0], form) for form in sorted(forms)]
     return _digests(spark, texts)
 
 

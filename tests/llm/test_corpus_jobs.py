@@ -266,6 +266,22 @@ def test_licence_copies_and_notices(spark):
     }
 
 
+def test_full_copies_of_the_licences_named_in_notices(spark):
+    folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
+    rows = []
+    for name in sorted(set(license_scan.NOTICE_NAMES) - {"CC-BY-NC-4.0"}):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as f:
+            text = f.read()
+        rows += [(name, text), (name, " ".join(text.split("\n\n")[0].split()) + "\n" + text.partition("\n\n")[2].upper())]
+        rows.append((name, text.replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330").replace("02110-1301", "02111-1307")))
+        rows.append((name, re.sub(r"(?m)^[123]\. ", "* ", f"Copyright (c) 2020, A. Name\nAll rights reserved.\n{text}")))
+        rows.append((name, f"(C) 2020 A. Name\n{text}"))
+        rows.append((name, text.partition("END OF TERMS AND CONDITIONS")[0]))
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, license_scan.known_licenses(spark), license_scan.known_notices(spark))
+    assert {r["doc_id"]: r["license"] for r in found.collect()} == {k: name for k, (name, _) in enumerate(rows)}
+
+
 def _license_files() -> list[str]:
     folder = os.path.join(os.path.dirname(license_scan.__file__), "licenses")
     return [open(os.path.join(folder, name), encoding="utf-8").read() for name in sorted(os.listdir(folder))]
