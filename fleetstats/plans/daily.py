@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetstats import schema
 from fleetstats.functions.dates import DAY_MONTH_YEAR, ISO_DAY, format_day, reading_day, register_format_date, week_start
 from fleetstats.operators.failures import count_by_day_vault, count_failures, dated_failures, keep_counts
+from fleetstats.operators.ordered import RUNNING, running_total
 from fleetstats.operators.runs import consecutive_runs
 from fleetstats.plans.common import load_sql, publish_csv, sql_over_view
 from fleetstats.session import table_path
@@ -60,12 +61,11 @@ def daily_vault_failures(
 def sort_by_day_text(obs: DataFrame) -> DataFrame:
     """The daily vault failure report in the order of its day text, with each row's position from 1.
 
-    The report has a few rows per day and vault with several failures, so one task can number it.
+    Each day is numbered on its own and moved behind the days before it, so no task holds the whole report.
     """
-    in_order = Window.orderBy("date", F.col("vault_id").asc_nulls_first())
-    return daily_vault_failures(obs).select(
-        F.row_number().over(in_order).cast("long").alias("position"), "date", "vault_id", "failure_count"
-    )
+    order = [F.col("date"), F.col("vault_id")]
+    numbered = running_total(daily_vault_failures(obs), [], order, bands=[F.col("date")])
+    return numbered.select(F.col(RUNNING).alias("position"), "date", "vault_id", "failure_count").orderBy("position")
 
 
 def daily_vault_failures_iso(obs: DataFrame) -> DataFrame:

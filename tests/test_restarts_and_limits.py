@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +121,14 @@ def test_day_text_order_numbers_the_report(spark, sf001):
     assert got == [(k, *r) for k, r in enumerate(expected, 1)]
 
 
+def test_day_text_report_is_numbered_day_by_day(spark):
+    obs = spark.createDataFrame([], "date timestamp, vault_id long, failure long")
+    plan = sort_by_day_text(obs)._jdf.queryExecution().analyzed().toString()
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
+    whole = [w for w in windows if " ASC" in w.split(",")[0]]  # no partition before the order
+    assert windows and all(w.count(" ASC") == 1 for w in whole)  # only the totals per day
+
+
 def test_merge_writes_only_the_days_it_touches(spark, sf001):
     root = work_folder(spark, "history")
     line = spark.sql(
