@@ -23,6 +23,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def trimmed_text(text: Column) -> Column:
+    """The text without surrounding white space; NULL if nothing is left."""
+    return empty_to_null(F.trim(text, F.lit(WHITE_SPACE)))
+
+
 def parse_int_text(text: Column, kind: str = "int") -> Column:
     """Trimmed integer literal to an integer type; anything else, or an overflow, is NULL."""
     t = F.trim(text, F.lit(WHITE_SPACE))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetstats.functions.dates import parse_reading_time, reading_day
 from fleetstats.functions.ordering import newest_first_key
-from fleetstats.functions.text import WHITE_SPACE, empty_to_null, parse_int_text
+from fleetstats.functions.text import WHITE_SPACE, empty_to_null, parse_int_text, trimmed_text
 from fleetstats.operators.latest import latest_observation
 from fleetstats.plans.landing import merge_drops_into_history, typed_landing
 from fleetstats.session import table_path
@@ -36,7 +36,7 @@ PLACE = ["datacenter", "cluster_id", "vault_id"]
 
 def _disk() -> Column:
     """The serial number without surrounding white space; NULL if nothing is left."""
-    return empty_to_null(F.trim("serial_number", F.lit(WHITE_SPACE)))
+    return trimmed_text(F.col("serial_number"))
 
 
 def vanished_disks(merged: DataFrame) -> DataFrame:
@@ -54,19 +54,29 @@ def vanished_disks(merged: DataFrame) -> DataFrame:
     return silent.select("serial_number", "last.model", "last.vault_id", "last_day", days)
 
 
-def disk_placement_periods(obs: DataFrame) -> DataFrame:
-    """From when to when each vault held each disk; the last period is open (``valid_to`` NULL)."""
+def disk_vault_days(obs: DataFrame) -> DataFrame:
+    """The vault that held each disk on each day with a reading: that of the day's newest reading."""
     known = obs.where("serial_number is not null and date is not null and vault_id is not null")
-    daily = known.groupBy("serial_number", reading_day(F.col("date")).alias("day")).agg(
+    return known.groupBy("serial_number", reading_day(F.col("date")).alias("day")).agg(
         F.min(F.struct(newest_first_key().alias("k"), "vault_id"))["vault_id"].alias("vault_id")
     )
+
+
+def placements(daily: DataFrame) -> DataFrame:
+    """Periods of disks in vaults from ``disk_vault_days``; ``last_day`` is the disk's last one there is a vault for."""
     by_day, by_start = (Window.partitionBy("serial_number").orderBy(c) for c in ("day", "valid_from"))
     before = F.lag("vault_id").over(by_day)
-    starts = daily.withColumn("moved", ~before.eqNullSafe(F.col("vault_id"))).where("moved")
-    periods = starts.select("serial_number", "vault_id", F.col("day").alias("valid_from"))
+    last_day = F.max("day").over(Window.partitionBy("serial_number"))
+    starts = daily.select("*", (~before.eqNullSafe(F.col("vault_id"))).alias("moved"), last_day.alias("last_day")).where("moved")
+    periods = starts.select("serial_number", "vault_id", F.col("day").alias("valid_from"), "last_day")
     return periods.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_start), 1))
 
 
+def disk_placement_periods(obs: DataFrame) -> DataFrame:
+    """From when to when each vault held each disk; the last period is open (``valid_to`` NULL)."""
+    return placements(disk_vault_days(obs)).select("serial_number", "vault_id", "valid_from", "valid_to")
+
+
 def newest_lines(lines: DataFrame) -> DataFrame:
     """Each disk's newest landing line (all fields, typed flag, vault and time) and its largest known capacity."""
     typed = lines.withColumns(
@@ -117,24 +127,34 @@ def fleet_capacity_rollup(lines: DataFrame) -> DataFrame:
     return totals.select(level.alias("level"), *PLACE, "disks", "failed_disks", "capacity_bytes")
 
 
-def smart_failure_signs(lines: DataFrame) -> DataFrame:
-    """Per error counter: how much likelier a working disk fails the next day when the counter is above zero."""
+def counter_days(lines: DataFrame) -> DataFrame:
+    """One row per disk and day: whether it failed and the largest value of each of ``FAILURE_SIGNS``, NULL if unknown."""
     typed = lines.select(
         _disk().alias("disk"),
         reading_day(parse_reading_time(F.col("date"))).alias("day"),
         (parse_int_text(F.col("failure")) == 1).alias("failed"),
         *[parse_int_text(F.col(c), "decimal(38,0)").alias(c) for c in FAILURE_SIGNS],
     ).where("disk is not null and day is not null")
-    days = typed.groupBy("disk", "day").agg(
+    return typed.groupBy("disk", "day").agg(
         F.coalesce(F.max("failed"), F.lit(False)).alias("failed"), *[F.max(c).alias(c) for c in FAILURE_SIGNS]
     )
+
+
+def days_before(days: DataFrame) -> DataFrame:
+    """The days without a failure whose next day is known too, with ``fails``: whether the disk fails then."""
     following = F.lead(F.struct("day", "failed")).over(Window.partitionBy("disk").orderBy("day"))
     watched = days.withColumn("next", following).where(~F.col("failed") & (F.datediff("next.day", "day") == 1))
+    return watched.select("disk", "day", *FAILURE_SIGNS, F.col("next.failed").alias("fails"))
+
+
+def smart_failure_signs(lines: DataFrame) -> DataFrame:
+    """Per error counter: how much likelier a working disk fails the next day when the counter is above zero."""
+    watched = days_before(counter_days(lines))
     signs = F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in FAILURE_SIGNS]))
     count = lambda on: F.count(F.when(on, 1))
     raised, fails = F.col("value") > 0, F.col("fails")
     counts = (
-        watched.select(signs.alias("s"), F.col("next.failed").alias("fails"))
+        watched.select(signs.alias("s"), "fails")
         .select("s.counter", "s.value", "fails")
         .groupBy("counter")
         .agg(
