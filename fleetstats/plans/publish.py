@@ -23,14 +23,16 @@ from fleetstats.functions.dates import ISO_DAY, reading_time_text
 from fleetstats.plans import daily, hours, rankings
 from fleetstats.plans.common import publish_csv
 from fleetstats.plans.landing import merge_history_job, read_history, typed_landing
-from fleetstats.sinks.dry_run import DryRun
 from fleetstats.sinks.files import write_csv_new, write_csv_single
 from fleetstats.sinks.stores import (
+    DOCUMENT_MODES,
+    document_address,
     read_documents,
     row_key,
     send_wide_column,
     to_document,
     upsert_wide_column,
+    wide_column_address,
     write_documents,
 )
 from fleetstats.sinks.tables import path_exists
@@ -149,24 +151,22 @@ def publish_documents(
     fmt: str = "json",
     options: dict[str, str] | None = None,
     run: str | None = None,
+    mode: str | None = None,
 ) -> dict[int, int]:
-    """Append one document per result row for every document route; returns rows sent per route.
+    """Write one document per result row for every document route; returns rows sent per route.
 
-    Without ``store_root``, ``fmt`` names a connector and ``options`` its connection. Publishing
+    ``mode`` is ``append`` or ``overwrite`` for all routes, by default each route's own. Without ``store_root``, ``fmt`` names a connector and ``options`` its connection. Publishing
     again under the same ``run`` replaces that run's documents instead of adding to them.
     """
     sent = {}
     for route in routes:
         if route["store"] != "documents":
             continue
-        if route["write_mode"] != "append":
-            raise ValueError(f"route {route['route_id']}: documents can only be appended, not {route['write_mode']!r}")
         result = read_route_result(spark, route, results_root)
-        write_documents(
+        sent[route["route_id"]] = write_documents(
             result, route["target_database"], route["target_collection"], store_root, fmt, options,
-            delivery=run and f"{run}-{route['route_id']}",
+            delivery=run and f"{run}-{route['route_id']}", mode=mode or route["write_mode"],
         )
-        sent[route["route_id"]] = result.count()
     return sent
 
 
@@ -208,44 +208,52 @@ def write_wide_column(spark: SparkSession, obs: DataFrame, routes: list[Row], st
 
 def publish_through_connectors(
     spark: SparkSession, obs: DataFrame, routes: list[Row], connectors: Callable[[Row], tuple[str, dict[str, str]]]
-) -> None:
+) -> list[tuple[int, dict[str, str], int]]:
     """Run each route's report over ``obs`` and hand it to the connector of the route's store.
 
     ``connectors`` gives a route's connector format and connection options, for example
-    ``("mongodb", {"connection.uri": ...})``. Documents are appended and wide-column rows
-    upserted; any other write mode is an error, raised before anything is sent.
+    ``("mongodb", {"connection.uri": ...})``; Spark's ``noop`` format rehearses a publication. Documents
+    are appended or replace the collection, and wide-column rows are upserted, as each route says; any other
+    write mode is an error, raised before anything is sent. Returns per route its id, the address that its
+    connector received and the number of records.
     """
-    modes = {"documents": "append", "wide_column": "upsert"}
+    modes = {"documents": DOCUMENT_MODES, "wide_column": ("upsert",)}
     for route in routes:
-        if route["write_mode"] != modes.get(route["store"]):
+        if route["write_mode"] not in modes.get(route["store"], ()):
             raise ValueError(f"route {route['route_id']}: {route['store']} does not take write mode {route['write_mode']!r}")
+    sent = []
     for route in routes:
         result = _report(route["result_name"], route["form"])(spark, obs)
         fmt, options = connectors(route)
+        place = route["target_database"], route["target_collection"]
         if route["store"] == "documents":
-            write_documents(result, route["target_database"], route["target_collection"], None, fmt, options)
+            address = document_address(*place)
+            records = write_documents(result, *place, None, fmt, options, mode=route["write_mode"])
         else:
-            send_wide_column(wide_column_rows(result), route["target_database"], route["target_collection"], fmt, options)
+            rows = wide_column_rows(result)
+            address = wide_column_address(rows, *place)
+            records = send_wide_column(rows, address, fmt, options)
+        sent.append((route["route_id"], address, records))
+    return sent
 
 
 def publish_through_connectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the publication of ``data_dir``: per enabled route, the request that its connector receives."""
-    spark.dataSource.register(DryRun)
-    log = work_folder(spark, "requests")
+    """Rehearse the publication of ``data_dir``: per enabled route, where its connector would write how many records."""
     routes_path = table_path(data_dir, "publish_routes")
-    publish_through_connectors(
-        spark, observations(spark, data_dir), read_routes(spark, routes_path),
-        lambda route: ("dry_run", {"log": f"{log}/route_id={route['route_id']}"}),
+    sent = spark.createDataFrame(
+        publish_through_connectors(
+            spark, observations(spark, data_dir), read_routes(spark, routes_path), lambda route: ("noop", {})
+        ),
+        "route_id bigint, address map<string,string>, records bigint",
     )
-    sent = spark.read.schema("options map<string,string>, records bigint, route_id bigint").json(log)
-    table = F.from_json(F.col("options")["catalog"], "table struct<namespace:string,name:string>")["table"]
-    documents = F.concat_ws(".", F.col("options")["database"], F.col("options")["collection"])
+    table = F.from_json(F.col("address")["catalog"], "table struct<namespace:string,name:string>")["table"]
+    documents = F.concat_ws(".", F.col("address")["database"], F.col("address")["collection"])
     return sent.join(spark.read.parquet(routes_path), "route_id").select(
         "route_id",
         "store",
         F.when(table.isNotNull(), F.concat_ws(":", table["namespace"], table["name"])).otherwise(documents).alias("target"),
         "write_mode",
-        F.col("options")["newtable"].cast("int").alias("regions"),
+        F.col("address")["newtable"].cast("int").alias("regions"),
         "records",
     )
 
@@ -300,7 +308,7 @@ def fleet_report_run(
             {"arrived_at": F.col("arrived_at").cast("timestamp_ntz"), "line_no": F.col("line_no").cast("long")}
         )
         typed_landing(lines).write.mode("overwrite").parquet(curated_landing)
-        merge_history_job(spark, history_path, spark.read.parquet(curated_landing), history_root)
+        merge_history_job(spark, history_path, spark.read.parquet(curated_landing), history_root, f"{run_root}/merge")
     merged = read_history(spark, history_root).drop("source")
 
     routes = read_routes(spark, routes_path)

@@ -84,14 +84,20 @@ def _files_by_header(spark: SparkSession, paths: str | list[str]) -> dict[str, l
     return found
 
 
-def read_raw_csv(spark: SparkSession, paths: str | list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, paths: str | list[str], extra: dict[str, Column] | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Raw observation CSV file(s) with a header, every field as text, columns bound by header name.
 
     Files with the same header are read together, and a column that only some files have is
     NULL for the others. A file without one of the report columns is an error. ``extra`` adds
     columns, which may use the file's ``_metadata``. ``normalize_observations`` applies the
     ingest rules to the text layout, so the result feeds every report directly.
+
+    ``line_breaks`` lets quoted fields hold line breaks; each file is then read by one task, so leave
+    it out for very large files.
     """
+    options = LANDING_CSV_OPTIONS | {"multiLine": str(line_breaks).lower()}
     parts = []
     for header, files in _files_by_header(spark, paths).items():
         names = next(csv.reader([header]))
@@ -99,7 +105,7 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], extra: dict[str, C
         if missing:
             raise ValueError(f"{files[0]} lacks fields {missing}")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        parts.append(spark.read.schema(schema).options(**LANDING_CSV_OPTIONS).csv(files).withColumns(extra or {}))
+        parts.append(spark.read.schema(schema).options(**options).csv(files).withColumns(extra or {}))
     if not parts:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in (*REPORT_COLUMNS, *(extra or {}))))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -116,13 +122,17 @@ def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
     ``drop_file`` is the file's path relative to ``root``, e.g.
     ``landing/2023-05-26/vault-1005.csv``.
     """
-    return read_raw_csv(spark, landing_glob(root), {"drop_file": relative_drop_file(root)})
+    return read_raw_csv(spark, landing_glob(root), {"drop_file": relative_drop_file(root)}, line_breaks=True)
 
 
 # One CSV field behind its comma; a quoted field may hold commas and doubled quotes.
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
+# One CSV line; a quoted field may hold line breaks.
+CSV_LINE = r'((?:"[^"]*+"|[^"\r\n]++|")++)'
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of text."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
@@ -141,7 +151,7 @@ def lines_by_name(files: DataFrame, columns: list[str], distinct: bool = False)
     places = F.transform(F.array(*map(F.lit, columns)), lambda name: F.array_position(header, name).cast("int"))
     complete = (F.size("lines") < 2) | ~F.array_contains("places", 0)
     problem = F.concat(F.lit(f"a field of {columns} is missing in "), "drop_file")
-    lines = F.split("value", r"\r\n?|\n")
+    lines = F.regexp_extract_all("value", F.lit(CSV_LINE), F.lit(1))
     return (
         files.select("drop_file", (F.array_distinct(lines) if distinct else lines).alias("lines"))
         .withColumn("places", places)

@@ -8,24 +8,20 @@ import pytest
 from pyspark.sql import Row
 
 from fleetstats.plans.publish import publish_through_connectors, publish_through_connectors_job, wide_column_rows
-from fleetstats.session import work_folder
-from fleetstats.sinks.dry_run import DryRun
-from fleetstats.sinks.stores import send_wide_column
+from fleetstats.sinks.stores import send_wide_column, wide_column_address
 from fleetstats.sources.curated import observations
 
 
 def test_wide_column_request_names_table_key_and_family(spark):
-    spark.dataSource.register(DryRun)
-    log = work_folder(spark, "requests")
     report = spark.createDataFrame([("2023-04-01", 7, 2), ("2023-04-02", None, 3)], "date string, vault_id int, failure_count bigint")
-    send_wide_column(wide_column_rows(report), "default", "results", "dry_run", {"log": log})
-    request = spark.read.schema("options map<string,string>, records bigint").json(log).first()
-    catalog = json.loads(request.options["catalog"])
-    assert request.records == 1
-    assert request.options["newtable"] == "5"
+    rows = wide_column_rows(report)
+    address = wide_column_address(rows, "default", "results")
+    catalog = json.loads(address["catalog"])
+    assert address["newtable"] == "5"
     assert catalog["table"] == {"namespace": "default", "name": "results"}
     assert catalog["columns"]["row_key"] == {"cf": "rowkey", "col": "key", "type": "string"}
     assert {c["cf"] for n, c in catalog["columns"].items() if n != "row_key"} == {"details"}
+    assert send_wide_column(rows, address, "noop") == 1
 
 
 def test_every_enabled_route_sends_one_request(spark, sf001):
@@ -42,3 +38,11 @@ def test_unknown_write_mode_sends_nothing(spark, sf001):
     route = Row(route_id=1, store="documents", write_mode="replace", result_name="top_models", form="sql")
     with pytest.raises(ValueError, match="does not take write mode 'replace'"):
         publish_through_connectors(spark, observations(spark, sf001), [route], lambda r: pytest.fail("sent"))
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_documents_take_the_route_s_write_mode(spark, sf001, mode):
+    place = {"target_database": "db", "target_collection": "models"}
+    route = Row(route_id=1, store="documents", write_mode=mode, result_name="top_models", form="dataframe", **place)
+    sent = publish_through_connectors(spark, observations(spark, sf001), [route], lambda r: ("noop", {}))
+    assert sent == [(1, {"database": "db", "collection": "models"}, 10)]

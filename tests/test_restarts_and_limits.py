@@ -138,10 +138,44 @@ def test_merge_writes_only_the_days_it_touches(spark, sf001):
     history = os.path.join(sf001, "drive_days.parquet")
     n = merge_history_job(spark, history, line, root).count()
     assert n == spark.read.parquet(history).count() + 1
+    folder = root.removeprefix("file:")
+    files = {d: os.listdir(os.path.join(folder, d)) for d in os.listdir(folder) if d.startswith("day=")}
     assert merge_history_job(spark, history, line.withColumn("failure", F.lit(1)), root).count() == n
-    days = lambda commit: [d for d in os.listdir(f"{root.removeprefix('file:')}/_commit={commit}") if d.startswith("day=")]
-    assert len(days(1)) > 50
-    assert days(2) == ["day=2023-04-05"]
+    assert len(files) > 50
+    assert [d for d, before in files.items() if os.listdir(os.path.join(folder, d)) != before] == ["day=2023-04-05"]
+
+
+def _landed(spark, rows):
+    """Typed landing lines (disk, day of May 2023, flag, day of arrival)."""
+    return spark.createDataFrame(rows, "serial_number string, day int, failure int, arrived int").selectExpr(
+        "cast(make_date(2023, 5, day) as timestamp_ntz) as date", "serial_number", "'M' as model", "failure", "7 as vault_id",
+        "1d as s9_power_on_hours", "cast(make_date(2023, 5, arrived) as timestamp_ntz) as arrived_at", "'f' as drop_file", "2L as line_no",
+    )
+
+
+def test_latest_arrival_wins_in_whatever_order_files_are_merged(spark, sf001):
+    history = os.path.join(sf001, "drive_days.parquet")
+    files = [[("new", 3, 0, 5), ("other", 3, 1, 5)], [("new", 3, 1, 10), ("new", 4, 1, 10)], [("new", 4, 0, 7)]]
+    found = []
+    for order in ((0, 1, 2), (2, 1, 0), (1, 0, 2, 1)):
+        root = work_folder(spark, "history")
+        for k in order:
+            merged = merge_history_job(spark, history, _landed(spark, files[k]), root)
+        rows = merged.where("vault_id = 7").select("serial_number", F.dayofmonth("date"), "failure", "source")
+        found.append((merged.count(), sorted(map(tuple, rows.collect()))))
+    assert found[0] == found[1] == found[2]
+    assert found[0][1] == [("new", 3, 1, "landing"), ("new", 4, 1, "landing"), ("other", 3, 1, "landing")]
+
+
+def test_merge_stopped_while_replacing_days_finishes_from_its_staging(spark, sf001):
+    root, staging = work_folder(spark, "history"), work_folder(spark, "merge")
+    args = (spark, os.path.join(sf001, "drive_days.parquet"))
+    merge_history_job(*args, _landed(spark, [("new", 3, 0, 5)]), root)
+    change = _landed(spark, [("new", 3, 1, 6), ("new", 4, 1, 6)])
+    expected = merge_history_job(*args, change, root, staging).groupBy("source", "failure").count().collect()
+    os.rename(f"{root}/day=2023-05-03".removeprefix("file:"), f"{root}-aside".removeprefix("file:"))
+    again = merge_history_job(*args, change, root, staging).groupBy("source", "failure").count().collect()
+    assert sorted(map(str, again)) == sorted(map(str, expected))
 
 
 def test_bucket_count_stays_with_its_table(spark):
