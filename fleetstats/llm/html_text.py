@@ -4,7 +4,8 @@ Pages of one host share a template. Each page scores its containers by the runni
 in them, takes the article around the best one as a whole, and votes for its path: tags
 and classes from the top, digits generalised. The host's winning path then says where the
 text is on all its pages, also on those where a long menu or a short article would mislead
-a look at the page alone. A page without the winning path falls back on its own article.
+a look at the page alone. A page without the winning path falls back on its own article, and so
+does one whose marked article has parts around the winning path, such as a second section.
 
 A page that doesn't mark its article, by tag or by a usual class name, has all its running
 text outside page furniture taken for the article.
@@ -18,7 +19,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
-from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -89,6 +89,7 @@ class Container(NamedTuple):
     name: str  # tag and classes, digits generalised
     number: int
     article: bool
+    inside: bool  # an article, or inside one
 
 
 class Block(NamedTuple):
@@ -105,7 +106,7 @@ def _is_article(tag: str, attributes: str) -> bool:
 
 
 def _is_furniture(tag: str, attributes: str, path: list[Container]) -> bool:
-    if tag == "header" and any(c.article for c in path):  # the article's own, with its heading
+    if tag == "header" and path and path[-1].inside:  # the article's own, with its heading
         return False
     if tag in FURNITURE_TAGS:
         return True
@@ -176,7 +177,9 @@ def text_blocks(html: str) -> Iterator[Block]:
             if tag not in LEAVES:
                 number += 1
                 classes = "".join(f".{c}" for c in _attribute(CLASS, m[4])) if m[4] else ""
-                path.append(Container(re.sub(r"\d+", "#", f"{tag}{classes}"), number, _is_article(tag, m[4])))
+                article = _is_article(tag, m[4])
+                inside = article or bool(path) and path[-1].inside
+                path.append(Container(re.sub(r"\d+", "#", f"{tag}{classes}"), number, article, inside))
     if not hidden and place < len(html):
         text.append(unescape(html[place:]))
     yield from block()
@@ -186,38 +189,66 @@ def _joined(path: tuple[Container, ...]) -> str:
     return "".join(f"{c.name}/" for c in path)
 
 
-def best_path(html: str | None) -> str | None:
-    """Path of the article around the container with the most running text.
+def _own_path(found: list[Block]) -> tuple[str | None, bool]:
+    """Path of the article around the container with the most running text, and whether the page marks it.
 
     Paragraphs count half for the next container out. The article is the outermost marked one
     that holds the page's titles: its highest headings, or without headings the text of all marked
     articles. The path leads to the innermost container with all headings and running text of the article.
     """
-    found = list(text_blocks(html or ""))
     if not found:
-        return None
+        return None, False
     blocks = [b for b in found if b.weight] or found
-    score: dict = defaultdict(float)
+    score: dict = defaultdict(float)  # by the number of the container
+    paths = {}
     for b in blocks:
-        score[b.path] += b.weight
-        if b.path:
-            score[b.path[:-1]] += b.weight / 2
-    best = max(score, key=lambda p: (score[p], -len(p)))
+        for path, weight in ((b.path, b.weight), (b.path[:-1], b.weight / 2 if b.path else 0)):
+            number = path[-1].number if path else 0
+            score[number] += weight
+            paths[number] = path
+    best = paths[max(score, key=lambda n: (score[n], -len(paths[n])))]
     highest = min((b.heading for b in blocks if b.heading), default=None)
-    titles = [b.path for b in blocks if (b.heading == highest if highest else any(c.article for c in b.path))]
-    article = next(
-        (best[:k] for k in range(1, len(best) + 1) if best[k - 1].article and all(t[:k] == best[:k] for t in titles)), ()
-    )
+    titles = [b.path for b in blocks if (b.heading == highest if highest else b.path and b.path[-1].inside)]
+    within = lambda path, k: k == 0 or (len(path) >= k and path[k - 1].number == best[k - 1].number)
+    article = next((k for k in range(1, len(best) + 1) if best[k - 1].article and all(within(t, k) for t in titles)), 0)
     parts = [b for b in found if b.heading] + blocks  # a heading may be a link
-    return _joined(commonprefix([b.path for b in parts if b.path[: len(article)] == article]))
+    parts = [b.path for b in parts if within(b.path, article)]
+    shared = len(parts[0])
+    for path in parts:
+        shared = min(shared, len(path))
+        while shared and path[shared - 1].number != parts[0][shared - 1].number:
+            shared -= 1
+    return _joined(parts[0][:shared]), article > 0
+
+
+def best_path(html: str | None) -> str | None:
+    """Path of the page's own article; None if it has no text."""
+    return _own_path(list(text_blocks(html or "")))[0]
+
+
+def _texts_below(blocks: list[Block], path: str) -> list[str]:
+    """Texts of the blocks at or below a path. Each container is compared once, however deep the page."""
+    matched, found = {}, []  # per container, the characters of the path that lead to it, or -1
+    for b in blocks:
+        k = next((k for k in range(len(b.path), 0, -1) if b.path[k - 1].number in matched), 0)
+        at = matched[b.path[k - 1].number] if k else 0
+        for c in b.path[k:]:
+            if 0 <= at < len(path):
+                at = at + len(c.name) + 1 if path.startswith(f"{c.name}/", at) else -1
+            matched[c.number] = at
+        if at == len(path):
+            found.append(b.text)
+    return found
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """Text of the blocks at or below a path; of the page's own article if it has no such path."""
-    blocks = [(_joined(b.path), b.text) for b in text_blocks(html or "")]
-    found = [text for p, text in blocks if path is not None and p.startswith(path)]
-    if not found and (own := best_path(html)) is not None:
-        found = [text for p, text in blocks if p.startswith(own)]
+    """Text of the blocks at or below a path, or of the page's own article where that is wider or has no such path."""
+    blocks = list(text_blocks(html or ""))
+    own, marked = _own_path(blocks)
+    wider = own is not None and marked and path is not None and path.startswith(own)
+    found = [] if path is None or wider else _texts_below(blocks, path)
+    if not found and own is not None:
+        found = _texts_below(blocks, own)
     return " ".join(found)
 
 

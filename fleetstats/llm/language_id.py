@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 from fleetstats.llm.common import let, table, words
 
 UNKNOWN = "und"
-WORDS = re.compile(r"[^\W\d_]+").findall
+#: Letters of a word; a longer run, as in scripts without blanks, is read as several words.
+LONGEST = 24
+WORDS = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}").findall
 
 FEATURES = 1 << 17
-PER_WORD = 16
+#: The word, two beginnings, two endings, its letter triplets and the bias.
+PER_WORD = 5 + LONGEST + 1
 
 #: Labelled documents that the model learns from, a pseudo-random choice by hash of the id ...
 TRAIN_DOCS = 3000
@@ -44,9 +47,9 @@ MAX_KNOWN_WORDS = 400_000
 
 def word_features(word: str) -> list[int]:
     """Hashed features of a lower-case word, padded with 0 (the bias) to PER_WORD."""
-    marked = f"<{word[:24]}>"
+    marked = f"<{word}>"
     found = [f"={marked}", f"p{marked[:3]}", f"p{marked[:4]}", f"s{marked[-3:]}", f"s{marked[-4:]}"]
-    found += [marked[k : k + 3] for k in range(min(len(marked) - 2, PER_WORD - len(found) - 1))]
+    found += [marked[k : k + 3] for k in range(len(word))]
     ids = [1 + zlib.crc32(f.encode()) % (FEATURES - 1) for f in found]
     return ids + [0] * (PER_WORD - len(ids))
 
@@ -96,16 +99,20 @@ def train(texts: list[tuple[str, str]], rounds: int = 6, rate: float = 0.3, seed
     """Learn from (text, language) pairs by stochastic gradients of the sequence likelihood.
 
     Each training sequence strings together short pieces of documents, mostly of one
-    language, so the model sees what a switch looks like.
+    language, so the model sees what a switch looks like. Texts shorter than a piece, and the ends
+    of others, make up pieces with those of the same language.
     """
     labels = sorted({lang for _, lang in texts})
     pieces: list[tuple[int, np.ndarray]] = []
+    rest: dict[str, list] = {lang: [] for lang in labels}
     for text, lang in texts:
-        found = [word_features(w.lower()) for w in WORDS(text)]
-        pieces += [
-            (labels.index(lang), np.array(found[k : k + PIECE]))
-            for k in range(0, len(found) - PIECE + 1, PIECE)
-        ]
+        found = [word_features(w) for w in WORDS(text.lower())]
+        whole = len(found) // PIECE * PIECE
+        pieces += [(labels.index(lang), np.array(found[k : k + PIECE])) for k in range(0, whole, PIECE)]
+        rest[lang] += found[whole:]
+    for lang, found in rest.items():
+        filled = np.resize(np.array(found, int), (-(-len(found) // PIECE), PIECE, PER_WORD))  # the last piece starts over
+        pieces += [(labels.index(lang), piece) for piece in filled]
     weights, moves = np.zeros((FEATURES, len(labels))), np.zeros((len(labels), len(labels)))
     if len(labels) > 1 and pieces:
         draw = np.random.default_rng(seed)
@@ -113,7 +120,7 @@ def train(texts: list[tuple[str, str]], rounds: int = 6, rate: float = 0.3, seed
         seen_w, seen_m = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
         for _ in range(rounds):
             order = draw.permutation(len(pieces))
-            order = order[: len(order) // 4 * 4].reshape(-1, 4)
+            order = np.resize(order, (-(-len(order) // 4), 4))
             same = y[order[:, 0]]
             for k in range(0, len(order), 64):
                 some = order[k : k + 64]
@@ -236,6 +243,6 @@ def label_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from two thirds of the documents, label all, and mark the held-out third."""
     docs = table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = fit(docs.where(~held_out))
     return label_documents(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

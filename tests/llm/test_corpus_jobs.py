@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,6 +237,29 @@ def test_all_parts_of_an_article(page):
         assert html_text.main_text(whole, html_text.best_path(whole)) == f"Head Intro {long} End"
 
 
+def test_pages_of_a_host_keep_all_parts_of_their_articles(spark):
+    """One host, made up for the test: most pages have one section with the heading in it, others more around it."""
+    long = "The longest part of the article. " * 9 + "Its last words."
+    usual = f"<article><section class='a'><h1>Head</h1><p>{long}</p></section></article>"
+    others = {
+        f"<article><section class='a'><h1>Head</h1><p>{long}</p></section><section class='b'><p>More of it.</p></section></article>": f"Head {long} More of it.",
+        f"<article><section class='a'><h1>Head</h1><p>{long}</p></section><section class='a'><p>More of it.</p></section></article>": f"Head {long} More of it.",
+        f"<article><h1>Head</h1><section class='a'><p>{long}</p></section></article>": f"Head {long}",
+        f"<article><section class='a'><h1>Head</h1><p>Short.</p></section></article><div><p>{long}</p></div>": "Head Short.",
+    }
+    pages = [(usual, f"Head {long}")] * 6 + list(others.items())
+    rows = [(k, "http://h.example/x", f"<body><nav>Menu</nav>{html}<footer>Address</footer></body>") for k, (html, _) in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {k: text for k, (_, text) in enumerate(pages)}
+
+
+def test_deeply_nested_page():
+    started = time.process_time()
+    html = "".join(f"<div>word{k} " for k in range(8000))
+    assert html_text.main_text(html, html_text.best_path(html)).split() == [f"word{k}" for k in range(8000)]
+    assert time.process_time() - started < 10
+
+
 def test_an_article_that_is_one_link():
     html = "<body><article><p><a href='/1'>Read it there</a></p></article></body>"
     assert html_text.main_text(html, html_text.best_path(html)) == "Read it there"
@@ -255,6 +281,42 @@ def test_languages_of_held_out_and_mixed_texts():
     assert 27 < mixed[0][0] < 33
 
 
+def test_words_differ_by_all_their_letters():
+    same = "abcdefghijklmnopqrstuvwx"  # 24 letters
+    features = lambda text: [language_id.word_features(w) for w in language_id.WORDS(text)]
+    assert features(same + "yz") != features(same + "zy")
+    assert features("abcdefghijkLmnop") != features("abcdefghijkXmnop")
+    assert {len(f) for text in ("a", same, same * 3) for f in features(text)} == {language_id.PER_WORD}
+
+
+def test_short_texts_teach_two_languages():
+    draw = random.Random(8)  # invented words with typical endings
+    prose = lambda end, n: " ".join("".join(draw.choices("abdeglmor", k=3)) + end for _ in range(n))
+    labeller = language_id.Labeller(language_id.train([(prose(e, 7), e) for e in ("ing", "ung") for _ in range(40)]))
+    assert [labeller.label([prose(e, 5)])[0][0] for e in ("ing", "ung")] == ["ing", "ung"]
+    few = language_id.Labeller(language_id.train([("hello there", "x"), ("guten morgen", "y")]))
+    assert [few.label([t])[0][0] for t in ("hello", "morgen")] == ["x", "y"]
+
+
+def test_forward_backward_equals_trying_every_label_sequence():
+    draw = np.random.default_rng(5)
+    lengths, n = np.array([5, 3, 1]), 3
+    emit, move = draw.random((5, 3, n)), draw.random((n, n))
+    words, pairs = np.zeros_like(emit), np.zeros((n, n))
+    for chain, length in enumerate(lengths):
+        weights = {}
+        for labels in itertools.product(range(n), repeat=int(length)):
+            steps = [move[a, b] for a, b in itertools.pairwise(labels)]
+            weights[labels] = np.prod([emit[t, chain, y] for t, y in enumerate(labels)]) * np.prod(steps)
+        for labels, weight in weights.items():
+            for t, y in enumerate(labels):
+                words[t, chain, y] += weight / sum(weights.values())
+            for a, b in itertools.pairwise(labels):
+                pairs[a, b] += weight / sum(weights.values())
+    found = language_id.marginals(emit, move, lengths)
+    assert np.allclose(found[0], words) and np.allclose(found[1], pairs)
+
+
 def test_licence_copies_and_notices(spark):
     mit = next(t for t in _license_files() if t.startswith("MIT"))
     changed = mit.upper().replace("COPYRIGHT (C) <YEAR>", "Copyright 2020,").replace("SUBLICENSE", "SUB-LICENSE")
