@@ -1,15 +1,17 @@
 """Mix sources to target weights by entropy balancing.
 
 Every source gets a share of all words by its weight, at most `MAX_REPEAT` times its own
-size. Among all document rates that meet these word targets, the ones closest to the
-corpus as it is (least relative entropy) are exponentials of one multiplier per source.
-The multipliers minimise a convex dual. As no document belongs to two sources, its
-Hessian is diagonal, and Newton's steps run for all sources side by side.
+size. Documents then get rates, between 0 and `MAX_REPEAT` copies, that meet these word targets and
+stay as close as possible to one copy each, in relative entropy summed over documents. In that solution
+the odds of a document's rate are tilted exponentially by its words: odds = exp(m * words / scale) /
+(MAX_REPEAT - 1), with one multiplier m per source. So most documents stay near one copy, and long ones
+make up the difference. The multipliers minimise a convex dual. Its gradient and curvature are sums over
+documents, which Spark takes anew for every Newton step, for all sources side by side.
 
 Rates become whole copies by error diffusion: documents of a source, dealt into groups
 of bounded size, take their rounded number of copies from the largest to the smallest,
-handing on what rounding left over. So the words taken come within about one small
-document of the target, and a rerun takes the same documents.
+handing on what rounding left over. So each group's words come within about one small
+document of its share of the target, and a rerun takes the same documents.
 
 Null and empty texts have size 0 and take no words. Null is a source of its own.
 """
@@ -23,7 +25,9 @@ from fleetstats.llm.common import saved, table, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEAT = 3
+#: Most steps, and the relative distance to the targets that ends them.
 NEWTON_STEPS = 60
+TOLERANCE = 1e-9
 #: Documents that one rounding group holds on average.
 GROUP_DOCS = 1000
 
@@ -53,20 +57,67 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     return ranked.select("source", "docs", "source_size", target.cast("double").alias("target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """exp(m) for the multiplier m that minimises size * exp(m) - target * m, by Newton's method."""
-    step = lambda m, _: m - 1 + target / size * F.exp(-m)
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when((size > 0) & (target > 0), F.least(F.exp(multiplier), F.lit(float(MAX_REPEAT)))).otherwise(F.lit(0.0))
+def tilted_rate(multiplier: Column, words: Column) -> Column:
+    """Copies of a document, from 0 to `MAX_REPEAT`; 1 for multiplier 0. `words` are relative to the source's scale."""
+    return MAX_REPEAT / (1 + (MAX_REPEAT - 1) * F.exp(-multiplier * words))
 
 
-def _copies(members: Column, rate: Column) -> Column:
+def multipliers(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """`targets` with scale and multiplier per source, found by Newton's method on the dual.
+
+    Documents of equal size have equal rates, so steps run over the distinct sizes. A step that leaves the
+    range known to hold the solution is replaced by its middle.
+    """
+    cases = saved(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "size_counts")
+    scales = cases.groupBy("source").agg((F.sum(F.col("n") * F.col("size") * F.col("size")) / F.sum(F.col("n") * F.col("size"))).alias("scale"))
+    share = F.least(F.col("target") / F.col("source_size"), F.lit(MAX_REPEAT * (1 - TOLERANCE)))
+    t, c = targets.alias("t"), scales.alias("c")
+    state = t.join(c, F.col("t.source").eqNullSafe(F.col("c.source"))).select(
+        "t.*", "scale", F.ln(share * (MAX_REPEAT - 1) / (MAX_REPEAT - share)).alias("m"),
+        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"), F.lit(1.0).alias("error"),
+    )
+    for _ in range(NEWTON_STEPS):
+        state = saved(_newton_step(cases, state), "multipliers")
+        if (state.agg(F.max("error")).first()[0] or 0) < TOLERANCE:
+            break
+    return state.select("source", "docs", "source_size", "target", "scale", F.col("m").alias("multiplier"))
+
+
+def _newton_step(cases: DataFrame, state: DataFrame) -> DataFrame:
+    c, s = cases.alias("c"), state.alias("s")
+    relative = F.col("size") / F.col("scale")
+    rate = tilted_rate(F.col("m"), relative)
+    words = F.col("n") * F.col("size") * rate
+    # The dual's gradient is the distance to the target, its curvature the growth of the words with the multiplier.
+    sums = (
+        c.join(s, F.col("c.source").eqNullSafe(F.col("s.source")))
+        .groupBy(*[F.col(f"s.{k}") for k in state.columns])
+        .agg(F.sum(words).alias("taken"), F.sum(words * relative * (1 - rate / MAX_REPEAT)).alias("slope"))
+    )
+    short = F.col("taken") < F.col("target")
+    low, high = F.when(short, F.col("m")).otherwise(F.col("low")), F.when(short, F.col("high")).otherwise(F.col("m"))
+    moved = sums.withColumns({"low": low, "high": high}).withColumn("next", F.col("m") + F.try_divide(F.col("target") - F.col("taken"), F.col("slope")))
+    bounded = (F.col("low") > float("-inf")) & (F.col("high") < float("inf"))
+    outward = F.when(F.col("high") == float("inf"), 2 * F.abs("m") + 1).otherwise(-2 * F.abs("m") - 1)
+    safe = F.when(F.col("next").between(F.col("low"), F.col("high")) & (F.abs("next") <= 2 * F.abs("m") + 1), F.col("next"))
+    error = F.abs(F.col("taken") / F.col("target") - 1)
+    following = F.coalesce(safe, F.when(bounded, (F.col("low") + F.col("high")) / 2).otherwise(outward))
+    settled = error < TOLERANCE
+    return moved.select(
+        "source", "docs", "source_size", "target", "scale", F.when(settled, F.col("m")).otherwise(following).alias("m"),
+        "low", "high", error.alias("error"),
+    )
+
+
+def _copies(members: Column, multiplier: Column, scale: Column) -> Column:
     """Whole copies of each member (size, id), largest first, carrying the rounding error on."""
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<int>").alias("copies"))
 
     def deal(state: Column, x: Column) -> Column:
+        rate = tilted_rate(multiplier, x["size"] / scale)
         wanted = state["owed"] + rate * x["size"]
-        low, high = F.floor(rate + 1e-9), F.least(F.ceil(rate - 1e-9), F.lit(MAX_REPEAT))
+        # Up to one copy from the rate, so that small documents make up for what rounding large ones left.
+        low, high = F.greatest(F.floor(rate - 0.5), F.lit(0)), F.least(F.ceil(rate + 0.5), F.lit(MAX_REPEAT))
         n = F.when(x["size"] > 0, F.greatest(low, F.least(high, F.round(wanted / x["size"])))).otherwise(F.lit(0))
         return F.struct(
             (wanted - n * x["size"]).cast("double").alias("owed"),
@@ -82,20 +133,23 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """Rows (doc_id, source, size) to (doc_id, source, size, source_size, target, copies, taken)."""
-    targets = source_targets(sizes, weights).select(
-        "*",
-        balanced_rate(F.col("source_size"), F.col("target")).alias("rate"),
+    targets = source_targets(sizes, weights)
+    rates = multipliers(sizes, targets).select(F.col("source").alias("of"), "scale", "multiplier")
+    targets = targets.join(rates, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target",
+        F.coalesce("scale", F.lit(1.0)).alias("scale"),
+        F.coalesce("multiplier", F.lit(0.0)).alias("multiplier"),
         F.ceil(F.col("docs") / GROUP_DOCS).alias("groups"),
     )
     s, t = sizes.alias("s"), targets.alias("t")
     joined = s.join(t, F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        "s.doc_id", "s.source", "s.size", "source_size", "target", "rate",
+        "s.doc_id", "s.source", "s.size", "source_size", "target", "scale", "multiplier",
         F.pmod(F.xxhash64("s.doc_id"), F.col("groups")).alias("part"),
     )
-    groups = joined.groupBy("source", "part", "source_size", "target", "rate").agg(
+    groups = joined.groupBy("source", "part", "source_size", "target", "scale", "multiplier").agg(
         F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("members")
     )
-    dealt = groups.withColumn("copies", _copies(F.col("members"), F.col("rate")))
+    dealt = groups.withColumn("copies", _copies(F.col("members"), F.col("multiplier"), F.col("scale")))
     pairs = F.explode(F.arrays_zip("members", "copies"))
     return dealt.select("source", "source_size", "target", pairs.alias("x")).select(
         F.col("x.members.doc_id").alias("doc_id"),

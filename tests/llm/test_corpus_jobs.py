@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,6 +166,32 @@ def test_mix_meets_targets(docs, texts):
     assert all(r["taken"] == r["copies"] * r["size"] <= 3 * r["size"] for r in rows)
 
 
+def test_rates_solve_the_balance_and_words_come_near_the_targets(spark):
+    """Rates are compared with a direct search for each source's multiplier."""
+    draw = random.Random(6)
+    parts = {"a": (900, 400), "b": (300, 60), "c": (700, 3000), None: (500, 9), "d": (2, 1)}
+    rows = [(s, draw.randint(0, most)) for s, (n, most) in parts.items() for _ in range(n)]
+    sizes = spark.createDataFrame([(k, s, n) for k, (s, n) in enumerate(rows)], "doc_id long, source string, size long")
+    for found in mixing.multipliers(sizes, mixing.source_targets(sizes)).collect():
+        own = np.array([n for s, n in rows if s == found["source"]])
+        if not own.sum():
+            continue
+        scale = (own**2).sum() / own.sum()
+        rate = lambda m: 3 / (1 + 2 * np.exp(np.clip(-m * own / scale, -700, 700)))
+        low, high = -1e4, 1e4
+        for _ in range(200):
+            m = (low + high) / 2
+            low, high = (m, high) if (own * rate(m)).sum() < found["target"] else (low, m)
+        if found["target"] < 2.999 * own.sum():  # beyond that, all rates are close to 3
+            assert np.allclose(rate(found["multiplier"]), rate(m), atol=1e-5)
+        assert (own * rate(found["multiplier"])).sum() == pytest.approx(found["target"], rel=1e-6)
+    taken, target = Counter(), {}
+    for row in mixing.mix(sizes).collect():
+        taken[row["source"]] += row["taken"]
+        target[row["source"]] = row["target"]
+    assert all(abs(taken[s] - t) <= max(5, 0.002 * t) for s, t in target.items())
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([(1, "a", 10), (2, "b", 500), (3, None, 490)], "doc_id long, source string, size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
