@@ -264,4 +264,4 @@ def normalize_observations_report(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def sort_by_day_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sort_by_day_text(observations(spark, data_dir))
+    return sort_by_day_text(failure_observations(spark, data_dir))

@@ -283,4 +283,4 @@ def vault_failure_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_model_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_vault_models_text(observations(spark, data_dir))
+    return top_vault_models_text(failure_observations(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fleetstats.plans import daily, hours, rankings
 from fleetstats.sources.curated import failure_observations, observations
 
@@ -18,6 +20,12 @@ def test_daily_report_pushes_flag_filter_and_prunes_columns(spark, sf001):
     assert "partial_count" in text
 
 
+@pytest.mark.parametrize("report", [daily.sort_by_day_text_report, rankings.render_model_list_report])
+def test_failure_reports_filter_at_the_scan(spark, sf001, report):
+    text = plan(report(spark, sf001))
+    assert text.count("EqualTo(failure.member0,1)") == text.count("FileScan") > 0
+
+
 def test_top_models_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan(rankings.top_models(observations(spark, sf001)))
 
