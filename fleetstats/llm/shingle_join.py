@@ -11,9 +11,12 @@ size of the smaller set, and the boundary is where the costs cross.
   names the sets that have it.
 
 Scanning a list compares bit sketches, which never reject a similar pair. The documents
-that remain are compared shingle by shingle within their group. Lists and groups with very
-many members are compared in tiles, so no task holds a whole one, and only links that
-connect something new are kept.
+that remain are compared shingle by shingle within their group.
+
+No task holds a list or group with very many members. It is split into slices first, and
+a few of its members, the pivots, join every slice, so near copies of one text end up in one
+part however many they are. Only members outside the largest part are then compared with
+all others, in tiles; members of one part need no comparison, as they are linked already.
 
 Null texts and texts without words have an empty set and link with nothing.
 """
@@ -26,7 +29,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats.llm.common import saved, table
@@ -38,6 +41,8 @@ PERCENT = 90
 
 #: Members of a list or group that one task compares at most with as many others.
 TILE = 1000
+#: Members of a large list or group that are compared with all its others first.
+PIVOTS = 16
 
 
 def overlap(a: int, b: int, percent: int) -> int:
@@ -157,21 +162,49 @@ def _sketches(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def tiles(members: DataFrame, key: str, count: str) -> DataFrame:
-    """Repeat members (key, id, count) so that each two of a key meet in a tile (key, low, high) of bounded size."""
-    blocks = F.when(F.col(count) > TILE, F.ceil(F.col(count) * 2 / TILE)).otherwise(F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    spread = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return spread.select(
-        F.col(key).alias("key"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id"
+def slices_with_pivots(members: DataFrame) -> DataFrame:
+    """Tiles (key, low, high, id, part) that hold each member (key, id, members) once, and the pivots of its key."""
+    placed = members.withColumn("slices", F.ceil(F.col("members") / TILE).cast("int"))
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), "slices").cast("int"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id", "key"), "id"))
+    pivots = placed.where("slices > 1").withColumn("rank", rank).where(F.col("rank") <= PIVOTS)
+    copies = pivots.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).where("low <> own")
+    both = placed.select("key", F.col("own").alias("low"), "id").union(copies.select("key", "low", "id"))
+    return both.select("key", "low", F.lit(0).alias("high"), "id", F.col("id").alias("part"))
+
+
+def open_tiles(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Tiles (key, low, high, id, part) in which members outside the largest part of a large key meet all its others.
+
+    `parts` (id, component) says what is linked already. A key whose members are all in one part has no tiles.
+    """
+    placed = members.where(F.col("members") > TILE).join(parts, "id", "left")
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("part"))
+    sizes = placed.groupBy("key", "part").agg(F.count("*").alias("rows"))
+    blocks = lambda rows: F.ceil(rows * 2 / TILE).cast("int")
+    largest = sizes.groupBy("key").agg(
+        F.max_by("part", F.struct("rows", "part")).alias("main"),
+        blocks(F.sum("rows") - F.max("rows")).alias("open"),
+        blocks(F.max("rows")).alias("settled"),
+    )
+    placed = placed.join(largest.where("open > 0"), "key")
+    outside, place = F.col("part") != F.col("main"), F.xxhash64("id")
+    own = F.when(outside, F.pmod(place, "open")).otherwise(F.col("open") + F.pmod(place, "settled")).cast("int")
+    met = F.col("open") + F.when(outside, F.col("settled")).otherwise(0)
+    spread = placed.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    return spread.where("own <> other").select(
+        "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "part"
     )
 
 
 def _compare_tiles(rows: DataFrame, similar: Callable) -> DataFrame:
-    """Rows (key, low, high, id, n, data) to links (a, b) that connect the similar ones of each tile."""
+    """Rows (key, low, high, id, part, n, data) to links (a, b) that connect the similar ones of each tile.
+
+    Rows of one part are linked already.
+    """
 
-    def links(ids: list[int], sizes: list[int], data: list[bytes]) -> list[tuple[int, int]]:
-        group = np.arange(len(ids))
+    def links(ids: list[int], parts: list[int], sizes: list[int], data: list[bytes]) -> list[tuple[int, int]]:
+        group = np.unique(np.array(parts, np.int64), return_inverse=True)[1]
         found = []
         test = similar(np.array(sizes), data)
         for i in range(1, len(ids)):
@@ -184,26 +217,42 @@ def _compare_tiles(rows: DataFrame, similar: Callable) -> DataFrame:
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held = None, ([], [], [])
+        tile, held = None, ([], [], [], [])
         for batch in batches:
             found = []
-            for *name, id_, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for *name, id_, part, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if name != tile:
                     found += links(*held)
-                    tile, held = name, ([], [], [])
-                for column, value in zip(held, (id_, n, data), strict=True):
+                    tile, held = name, ([], [], [], [])
+                for column, value in zip(held, (id_, part, n, data), strict=True):
                     column.append(value)
             yield _edges(found)
         yield _edges(links(*held))
 
     return (
-        rows.select("key", "low", "high", "id", "n", "data")
+        rows.select("key", "low", "high", "id", "part", "n", "data")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high", "id")
         .mapInArrow(run, "a bigint, b bigint")
     )
 
 
+def linked_within(members: DataFrame, data: Callable[[DataFrame], DataFrame], similar: Callable) -> DataFrame:
+    """Members (key, id) to the parts (id, component) that links between similar members of a key connect.
+
+    `data` gives the columns id, n and data that `similar` compares, at least for the ids that it is passed.
+    """
+    counts = members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    members = members.join(counts, "key")
+    first = slices_with_pivots(members).join(data(members.select("id")), "id")
+    parts = connected_components(_compare_tiles(first, similar))
+    rest = saved(open_tiles(members, parts), "open_tiles")
+    if rest.isEmpty():
+        return parts
+    more = _compare_tiles(rest.join(data(rest.select("id")), "id"), similar)
+    return connected_components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+
+
 def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
@@ -277,19 +326,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     shared = entries.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
     listed = entries.join(shared, "key").join(of_doc.where("id is not null").select("doc_id", "id"), "doc_id")
     listed = saved(listed.select("key", "id").distinct(), "lists")
-    counts = listed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     own_size = of_doc.where("doc_id = id").groupBy("id").agg(F.max("n").alias("n"))
-    candidates = _compare_tiles(
-        tiles(listed.join(counts, "key"), "key", "members").join(sets.select("id", "data").join(own_size, "id"), "id"),
-        _by_sketch(percent),
-    )
-    groups = saved(connected_components(candidates), "candidates")
+    signatures = sets.select("id", "data").join(own_size, "id")
+    groups = saved(linked_within(listed, lambda ids: signatures, _by_sketch(percent)), "candidates")
+
+    def contents(ids: DataFrame) -> DataFrame:
+        texts = own.join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+        return texts.mapInArrow(_contents(words), "id bigint, n bigint, data binary")
 
-    members = groups.groupBy("component").agg(F.count("*").alias("members"))
-    placed = tiles(groups.join(members, "component"), "component", "members")
-    texts = own.join(groups.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    contents = texts.mapInArrow(_contents(words), "id bigint, n bigint, data binary")
-    linked = connected_components(_compare_tiles(placed.join(contents, "id"), _by_shingles(percent)))
+    linked = linked_within(groups.select(F.col("component").alias("key"), "id"), contents, _by_shingles(percent))
     return of_doc.join(linked, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id")
     )

@@ -139,6 +139,41 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch, size, percent
     assert found == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_comparisons_grow_with_the_number_of_near_copies(spark, monkeypatch):
+    """Rows compared stay in proportion to a group's size, and the few that are apart still meet all others."""
+    monkeypatch.setattr(shingle_join, "TILE", 100)
+    for size in (1000, 10_000):
+        members = spark.range(size).select(F.lit(7).alias("key"), "id", F.lit(size).cast("long").alias("members"))
+        assert shingle_join.slices_with_pivots(members).count() < 1.2 * size
+        one_part = members.select("id", F.lit(0).cast("long").alias("component"))
+        assert shingle_join.open_tiles(members, one_part).isEmpty()
+        apart = shingle_join.open_tiles(members, one_part.where("id > 2"))
+        assert apart.count() < 1.2 * size
+        met = apart.where("id = 1").select("low", "high").join(apart, ["low", "high"]).select("id").distinct()
+        assert met.count() == size
+
+
+def test_many_near_copies_are_one_component(spark, monkeypatch):
+    """Copies with one or two words changed, two versions too far from each other, and a bridge between them."""
+    monkeypatch.setattr(shingle_join, "TILE", 20)
+    monkeypatch.setattr(shingle_join, "PIVOTS", 2)
+    base = [f"w{k}" for k in range(400)]
+    other = base[:370] + [f"v{k}" for k in range(30)]
+    far = base[:340] + [f"u{k}" for k in range(60)]
+    texts = [[*base[:k], f"x{k}", *base[k + 1 :]] for k in range(150)]
+    texts += [other, far, other[:340] + [f"u{k}" for k in range(10)] + other[350:]]
+    sets = [{tuple(t[k : k + 3]) for k in range(len(t) - 2)} for t in texts]
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_url_rules_and_terms(spark):
     urls = {
         "http://a.example.com/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
