@@ -23,6 +23,8 @@ from fleetstats.functions.ordering import newest_first
 from fleetstats.operators.failures import failure_rows
 from fleetstats.operators.latest import latest_observation, number_observations
 from fleetstats.operators.quantiles import (
+    APPROX_ACCURACY,
+    QUARTILES,
     QUARTILE_NAMES,
     approx_quartile_columns,
     exact_quantiles,
@@ -68,6 +70,26 @@ def power_on_hours_summary(obs: DataFrame) -> DataFrame:
     return _summary(spark, stats)
 
 
+def keep_earlier_quartiles(summary: DataFrame, obs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """`summary` of `obs`, with the quartiles of an `earlier` summary that its allowed error still covers.
+
+    Quartile p of n hours may be any of them whose rank is at most ceil(n / 10000) from ceil(p * n).
+    """
+    old = earlier.where("failure in (0, 1)").groupBy("failure").agg(*[F.min(q).alias(f"_{q}") for q in QUARTILE_NAMES])
+    last = last_readings(obs).select(F.col("failure").cast("long").alias("failure"), F.col(HOURS).alias("_hours"))
+    ranks = last.join(F.broadcast(old), "failure").groupBy("failure", *[f"_{q}" for q in QUARTILE_NAMES]).agg(
+        F.count("_hours").alias("_n"),
+        *[F.count_if(F.col("_hours") < F.col(f"_{q}")).alias(f"_below_{q}") for q in QUARTILE_NAMES],
+        *[F.count_if(F.col("_hours") <= F.col(f"_{q}")).alias(f"_upto_{q}") for q in QUARTILE_NAMES],
+    )
+    error, kept = F.ceil(F.col("_n") / APPROX_ACCURACY), {}
+    for p, q in zip(QUARTILES, QUARTILE_NAMES, strict=True):
+        below, upto, rank = F.col(f"_below_{q}"), F.col(f"_upto_{q}"), F.ceil(F.col("_n") * p)
+        covered = (below < upto) & (below + 1 <= rank + error) & (upto >= rank - error)
+        kept[q] = F.when(covered, F.col(f"_{q}")).otherwise(F.col(q))
+    return summary.join(ranks, "failure", "left").select(*[kept.get(c, F.col(c)).alias(c) for c in summary.columns])
+
+
 def power_on_hours_summary_exact(obs: DataFrame) -> DataFrame:
     """The summary with exact interpolated quartiles; count covers every last reading."""
     spark = obs.sparkSession

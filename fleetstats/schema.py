@@ -50,3 +50,12 @@ RESULT_SCHEMAS = {
     "top_vaults": TOP_VAULTS,
     "power_on_hours_summary": POWER_ON_HOURS_SUMMARY,
 }
+
+#: The columns that identify a record of each result.
+RESULT_KEYS = {
+    "daily_vault_failures": ["date", "vault_id"],
+    "daily_vault_failures_iso": ["date", "vault_id"],
+    "top_models": ["model"],
+    "top_vaults": ["vault_id"],
+    "power_on_hours_summary": ["failure"],
+}
