@@ -34,6 +34,8 @@ CODE_DISTANCE = np.array([[0, 1, 2, 6], [1, 0, 1, 2], [2, 1, 0, 1], [6, 2, 1, 0]
 MAX_DIFFERENCE = 1.5 * BUCKETS
 #: Most tasks of the neighbour comparison; its bands are as large as the session's advisory partition size or more.
 MAX_BANDS = 100_000
+#: Ids looked at for each cut between bands, which bounds what is collected to choose the cuts.
+IDS_PER_CUT = 20
 
 RESULT = (
     "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -110,19 +112,21 @@ def _places(cuts: np.ndarray):
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint every document, its edited text and its successor by doc_id (the first follows the last).
 
-    The ids are cut into bands at ids taken from the data. The first document of each
-    band also visits the band before as its last row, so one shuffle of the texts brings
-    all neighbours together and no task sees more than a band.
+    The ids are cut into bands at every `IDS_PER_CUT`th of a few ids chosen by their hash. The
+    first document of each band also visits the band before as its last row, so one shuffle of
+    the texts brings all neighbours together and no task sees more than a band. Where the cuts
+    lie changes the size of the tasks only.
     """
     own = docs.select("doc_id", "text").where("doc_id is not null")
-    size = own.agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("doc_id").alias("first")).first()
+    size = own.agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("doc_id").alias("first"), F.count("*").alias("docs")).first()
     if size["first"] is None:
         return docs.sparkSession.createDataFrame([], RESULT)
     n = min(MAX_BANDS, 1 + (size["bytes"] or 0) // advisory_bytes(docs.sparkSession))
     cuts = {size["first"]}
     if n > 1:
-        points = F.array(*[F.lit(k / n) for k in range(1, n)])
-        cuts |= {*own.agg(F.percentile_approx("doc_id", points, 100 * n)).first()[0]}
+        every = -(-size["docs"] // (n * IDS_PER_CUT))
+        seen = own.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).distinct().toPandas()
+        cuts |= {*np.sort(seen["doc_id"].to_numpy())[IDS_PER_CUT::IDS_PER_CUT].tolist()}
     placed = own.select(F.explode(_places(np.array(sorted(cuts)))("doc_id")).alias("v"), "doc_id", "text")
     return (
         placed.select("v.band", "v.guest", "doc_id", "text")

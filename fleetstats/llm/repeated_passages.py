@@ -11,8 +11,10 @@ a document with a smaller doc_id, or earlier in the same document.
    FM-index and streams its segments through it. Where at least `WINDOW` words match, the
    index names the first place they start at, and later ones are removed.
 
-The few anchors that are very frequent (at most `HOT_SHARE` can be) would fill a shard, so
-their segments are cut into single windows, which step 2 settles alone.
+Anchors with over `HOT_ANCHOR` segments would fill a shard, so their segments are cut into
+single windows, which step 2 settles alone. Tasks know these anchors by a table of `HOT_BITS`
+bits, whose size doesn't depend on the corpus. An anchor that shares its bit with a frequent one
+is cut too, which costs time but changes no result.
 
 Null texts have no words. Texts of under `WINDOW` words stay as they are. Rows with the same
 doc_id count as one document; they lose what is repeated in any of them.
@@ -36,9 +38,10 @@ WINDOW = 20
 GRAM = 5
 #: Most windows of a segment; so its first and last window together cover all its words.
 SEGMENT = WINDOW - GRAM + 1
-#: An anchor is very frequent if it has over one in so many of all segments (and over HOT_LEAST).
-HOT_SHARE = 50_000
-HOT_LEAST = 2_000
+#: Most segments of an anchor that go into a shard.
+HOT_ANCHOR = 2_000
+#: Bits of the table of frequent anchors (8 MiB), a power of two.
+HOT_BITS = 1 << 26
 #: Words after which a shard is full; it also takes the rest of its last anchor.
 SHARD_WORDS = 1 << 18
 
@@ -55,6 +58,30 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def frequent_anchors(counts: DataFrame) -> np.ndarray:
+    """The table of anchors that have over `HOT_ANCHOR` segments in `counts` (anchor, n); empty if none has."""
+    bit = F.col("anchor").bitwiseAND(F.lit(HOT_BITS - 1))
+    pages = (
+        counts.where(F.col("n") > HOT_ANCHOR)
+        .groupBy(F.shiftright(bit, 15).alias("page"))  # a bitmap of Spark has 2^15 bits
+        .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+        .collect()
+    )
+    if not pages:
+        return np.zeros(0, np.uint8)
+    table = np.zeros((HOT_BITS >> 15, 1 << 12), np.uint8)
+    for page, bits in pages:
+        table[page] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
+def _is_hot(anchor: np.ndarray, table: np.ndarray) -> np.ndarray:
+    if not len(table):
+        return np.zeros(len(anchor), bool)
+    bit = anchor & np.uint64(8 * len(table) - 1)
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def segments(words: Words, hot: np.ndarray) -> dict[str, np.ndarray]:
     """The segments of several texts; `doc` is the place of the text. Those with a hot anchor are single windows."""
     n = len(words.hashes) - WINDOW + 1
@@ -71,7 +98,7 @@ def segments(words: Words, hot: np.ndarray) -> dict[str, np.ndarray]:
     fresh = np.r_[True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])]
     place = np.arange(len(at))
     run = place - np.maximum.accumulate(np.where(fresh, place, 0))
-    is_hot = np.isin(anchor, hot) if len(hot) else np.zeros(len(at), bool)
+    is_hot = _is_hot(anchor, hot)
     starts = np.flatnonzero((run % SEGMENT == 0) | is_hot)
     owner = np.cumsum((run % SEGMENT == 0) | is_hot) - 1
     loops = np.zeros(len(starts), bool)
@@ -93,7 +120,7 @@ def segments(words: Words, hot: np.ndarray) -> dict[str, np.ndarray]:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 0):
-        found = segments(Words(batch.column(0)), np.zeros(0, np.uint64))
+        found = segments(Words(batch.column(0)), np.zeros(0, np.uint8))
         twice = found["anchor"][found["loops"].astype(bool)]  # a segment that repeats itself needs no other
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[found["anchor"], twice], pa.int64())], names=["anchor"])
 
@@ -197,11 +224,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         docs.select("text").mapInArrow(_anchors, "anchor bigint").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"),
         "anchors",
     )
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") > max(HOT_LEAST, total // HOT_SHARE)).select("anchor")
-    hot = np.array([r[0] for r in frequent.collect()], np.int64).view(np.uint64)
-
-    found = docs.mapInArrow(_segments(hot), SEGMENTS)
+    found = docs.mapInArrow(_segments(frequent_anchors(counts)), SEGMENTS)
     again = found.where("not hot").join(counts.select("anchor"), "anchor", "left_semi")
     merged = saved(again.union(found.where("hot")), "segments")
     # Written, so that the join below is a plain one, whose frequent keys Spark can split.

@@ -115,10 +115,11 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert removed or cut[key] == texts[key]
 
 
-def test_frequent_anchors_give_the_same_result(docs, monkeypatch):
+@pytest.mark.parametrize("bits", [1 << 15, 1 << 20])
+def test_frequent_anchors_give_the_same_result(docs, monkeypatch, bits):
     before = sorted(map(tuple, repeated_passages.remove_repeats(docs, digest=True).collect()))
-    monkeypatch.setattr(repeated_passages, "HOT_LEAST", 2)
-    monkeypatch.setattr(repeated_passages, "HOT_SHARE", 10**9)
+    monkeypatch.setattr(repeated_passages, "HOT_ANCHOR", 2)
+    monkeypatch.setattr(repeated_passages, "HOT_BITS", bits)
     assert sorted(map(tuple, repeated_passages.remove_repeats(docs, digest=True).collect())) == before
 
 
@@ -233,7 +234,18 @@ def test_targets_stop_at_three_times_the_source(spark):
     assert found == {"a": 30.0, "b": pytest.approx(970 * 2 / 3), None: pytest.approx(970 / 3)}
 
 
-def test_fingerprints(spark, docs, texts):
+def test_table_of_frequent_anchors_knows_them_all(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_BITS", 1 << 17)
+    anchors = [0, 1, 9, (1 << 15) - 1, 1 << 15, (1 << 17) - 1, -1 << 62, 12345678901234567, -12345678901234567]
+    rows = [(a, repeated_passages.HOT_ANCHOR + 1) for a in anchors] + [(77, repeated_passages.HOT_ANCHOR)]
+    hot = repeated_passages.frequent_anchors(spark.createDataFrame(rows, "anchor bigint, n bigint"))
+    known = repeated_passages._is_hot(np.array([*anchors, 77, 2], np.int64).view(np.uint64), hot)
+    assert known.tolist() == [True] * len(anchors) + [False] * 2
+
+
+@pytest.mark.parametrize("per_cut", [1, 20])
+def test_fingerprints(spark, docs, texts, monkeypatch, per_cut):
+    monkeypatch.setattr(fingerprints, "IDS_PER_CUT", per_cut)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     found = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs).collect()}
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
