@@ -178,8 +178,9 @@ def open_tiles(members: DataFrame, parts: DataFrame) -> DataFrame:
 
     `parts` (id, component) says what is linked already. A key whose members are all in one part has no tiles.
     """
-    placed = members.where(F.col("members") > TILE).join(parts, "id", "left")
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("part"))
+    # A member is in many lists. Its part is looked up once for all of them.
+    keys = members.where(F.col("members") > TILE).groupBy("id").agg(F.collect_list("key").alias("keys"))
+    placed = keys.join(parts, "id", "left").select(F.explode("keys").alias("key"), "id", F.coalesce("component", "id").alias("part"))
     sizes = placed.groupBy("key", "part").agg(F.count("*").alias("rows"))
     blocks = lambda rows: F.ceil(rows * 2 / TILE).cast("int")
     largest = sizes.groupBy("key").agg(

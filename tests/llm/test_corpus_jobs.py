@@ -154,6 +154,16 @@ def test_comparisons_grow_with_the_number_of_near_copies(spark, monkeypatch):
         assert met.count() == size
 
 
+def test_part_of_a_member_is_looked_up_once_for_all_its_lists(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE", 10)
+    members = spark.range(600).selectExpr("id % 20 as key", "id div 20 as id", "30L as members")
+    parts = spark.range(29).selectExpr("id", "0L as component")
+    tiles = shingle_join.open_tiles(members, parts)
+    assert {(r["key"], r["id"]) for r in tiles.collect()} == {(k, i) for k in range(20) for i in range(30)}
+    looked_up = tiles._jdf.queryExecution().optimizedPlan().toString().split("LeftOuter")[1].split("\n")[1:3]
+    assert "Aggregate [id" in "".join(looked_up)
+
+
 def test_many_near_copies_are_one_component(spark, monkeypatch):
     """Copies with one or two words changed, two versions too far from each other, and a bridge between them."""
     monkeypatch.setattr(shingle_join, "TILE", 20)
