@@ -177,7 +177,8 @@ def model_variant_failures(obs: DataFrame) -> DataFrame:
 
 def dedupe_observations(stored: DataFrame) -> DataFrame:
     """One copy of each distinct stored row; rows differing in any field, ``member1`` included, stay."""
-    return stored.distinct()
+    # Shuffled first, so that no task holds the distinct rows of a whole file split, which compresses well.
+    return stored.repartition(*stored.columns).distinct()
 
 
 # Jobs over a folder of tables -------------------------------------------------------------

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from fleetstats.plans import daily, hours, rankings
-from fleetstats.sources.curated import failure_observations, observations
+from fleetstats.plans import daily, disks, hours, rankings
+from fleetstats.sources.curated import failure_observations, observations, read_drive_days
 
 
 def plan(df) -> str:
@@ -53,3 +53,16 @@ def test_refresh_reads_only_touched_day_partitions(spark, sf001):
     text = plan(landing.refresh_daily_report(stored, merged.drop("source"), touched))
     history_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "day#" in line]
     assert history_scans and all("INSET" in line.split("PartitionFilters:")[1].split("]")[0] for line in history_scans)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda spark, path: disks.dedupe_observations(read_drive_days(spark, f"{path}/drive_days.parquet")),
+    ],
+    ids=["dedupe_observations"],
+)
+def test_readings_are_shuffled_before_they_are_gathered(spark, sf001, report):
+    """A file split may hold millions of readings, so nothing sorts or aggregates them in the task that scans it."""
+    above_scan = plan(report(spark, sf001)).split("FileScan")[0].rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in above_scan and "Sort" not in above_scan and "Window" not in above_scan
