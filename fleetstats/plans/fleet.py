@@ -57,7 +57,8 @@ def vanished_disks(merged: DataFrame) -> DataFrame:
 def disk_vault_days(obs: DataFrame) -> DataFrame:
     """The vault that held each disk on each day with a reading: that of the day's newest reading."""
     known = obs.where("serial_number is not null and date is not null and vault_id is not null")
-    return known.groupBy("serial_number", reading_day(F.col("date")).alias("day")).agg(
+    # One shuffle serves the days and whatever follows by disk; no task sorts the readings of a whole file split.
+    return known.repartition("serial_number").groupBy("serial_number", reading_day(F.col("date")).alias("day")).agg(
         F.min(F.struct(newest_first_key().alias("k"), "vault_id"))["vault_id"].alias("vault_id")
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetstats.plans import daily, disks, hours, rankings
+from fleetstats.plans import daily, disks, fleet, hours, rankings
 from fleetstats.sources.curated import failure_observations, observations, read_drive_days
 
 
@@ -59,8 +59,9 @@ def test_refresh_reads_only_touched_day_partitions(spark, sf001):
     "report",
     [
         lambda spark, path: disks.dedupe_observations(read_drive_days(spark, f"{path}/drive_days.parquet")),
+        lambda spark, path: fleet.disk_vault_days(observations(spark, path)),
     ],
-    ids=["dedupe_observations"],
+    ids=["dedupe_observations", "disk_vault_days"],
 )
 def test_readings_are_shuffled_before_they_are_gathered(spark, sf001, report):
     """A file split may hold millions of readings, so nothing sorts or aggregates them in the task that scans it."""
