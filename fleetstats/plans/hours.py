@@ -202,7 +202,8 @@ def disk_failure_survival(obs: DataFrame, band: float = BAND_HOURS) -> DataFrame
     Plan shape: one scan and one rank-1 window by disk whose order puts
     failure readings first (earliest, then largest hours) and otherwise
     follows the newest-first order, so rank 1 is the exit reading in both
-    cases; Spark limits it per partition before the shuffle. The
+    cases. Readings are shuffled by disk before they are sorted for it, so a
+    task sorts one shuffle partition and not a whole file split. The
     (model, band) aggregate combines partially before its shuffle, so a hot
     model sends one row per band per partition; only that small table feeds
     the running windows by model.
@@ -216,7 +217,7 @@ def disk_failure_survival(obs: DataFrame, band: float = BAND_HOURS) -> DataFrame
         *newest_first(),
     )
     exits = (
-        dated.withColumn("_rank", F.row_number().over(exit_order))
+        dated.repartition("serial_number").withColumn("_rank", F.row_number().over(exit_order))
         .filter((F.col("_rank") == 1) & F.col(HOURS).isNotNull())
         .select("model", HOURS, F.when(failed, 1).otherwise(0).alias("_failed"))
     )

@@ -60,8 +60,9 @@ def test_refresh_reads_only_touched_day_partitions(spark, sf001):
     [
         lambda spark, path: disks.dedupe_observations(read_drive_days(spark, f"{path}/drive_days.parquet")),
         lambda spark, path: fleet.disk_vault_days(observations(spark, path)),
+        lambda spark, path: hours.disk_failure_survival(observations(spark, path)),
     ],
-    ids=["dedupe_observations", "disk_vault_days"],
+    ids=["dedupe_observations", "disk_vault_days", "disk_failure_survival"],
 )
 def test_readings_are_shuffled_before_they_are_gathered(spark, sf001, report):
     """A file split may hold millions of readings, so nothing sorts or aggregates them in the task that scans it."""
